@@ -125,8 +125,9 @@ def _canonical_text(df: DataFrame) -> DataFrame:
     return df.select(*[canonical(c).alias(c) if c in fix else F.col(c) for c in df.columns])
 
 
-def staged_union(db_staged: DataFrame, csv_staged: DataFrame | None) -> DataFrame:
-    """Both staged sources by column name; every row kept, numbers widened to double."""
+def staged_union(db_staged: DataFrame | None, csv_staged: DataFrame | None) -> DataFrame:
+    """Both staged sources by column name; every row kept, numbers widened to double.
+    Either source may be absent (but not both)."""
     def shape(df: DataFrame, source: str, id_col: str) -> DataFrame:
         return df.select(
             F.lit(source).alias("source"),
@@ -134,9 +135,14 @@ def staged_union(db_staged: DataFrame, csv_staged: DataFrame | None) -> DataFram
             *[F.col(c).cast("double").alias(c) if c in ("offense_score", "defense_score", "yard_line") else F.col(c) for c in STAGE_COLUMNS],
         )
 
-    out = shape(db_staged, "db", "play_id")
+    parts = []
+    if db_staged is not None:
+        parts.append(shape(db_staged, "db", "play_id"))
     if csv_staged is not None:
-        out = out.unionByName(shape(csv_staged, "csv", "row_id"))
+        parts.append(shape(csv_staged, "csv", "row_id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
