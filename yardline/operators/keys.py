@@ -3,7 +3,10 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. At
 warehouse scale that task is the whole job. Instead:
 
-1. range-partition on the sort key and sort inside each partition;
+0. materialize the input once (its exact row count then comes from file
+   metadata); an input of at most ``SINGLE_TASK_ROWS`` rows is numbered by
+   one sorted task, which is cheaper than a range shuffle at that size;
+1. otherwise range-partition on the sort key and sort inside each partition;
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are
    the partition index and lower 33 bits the position inside the partition;
 3. materialize, because range bounds come from sampling and could change if
@@ -29,6 +32,10 @@ _PART = "_yl_part"
 _OFFSET = "_yl_offset"
 _LOCAL_BITS = 33
 
+# Inputs up to this many rows are numbered by a single sorted task: the
+# count is exact (checked after materializing), so the task is bounded.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -53,6 +60,7 @@ def number_rows(
     partitions: int | None = None,
     start: int = 1,
     label: str = "keys",
+    single_task_rows: int | None = None,
 ) -> Numbered:
     """Add ``key`` = start, start+1, ... in ``order`` (ascending, nulls first
     for plain column names). Ties get distinct, arbitrary consecutive keys.
@@ -64,8 +72,15 @@ def number_rows(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_exprs(order)
     columns = df.columns
+    source = materialize(df, f"{label}-in")
+    rows = source.count()
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    if rows <= limit:
+        w = Window.orderBy(*sort)
+        numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
+        return Numbered(numbered, rows)
     ranged = (
-        df.repartitionByRange(n, *sort)
+        source.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_POS, F.monotonically_increasing_id())
     )

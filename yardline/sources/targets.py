@@ -88,7 +88,7 @@ class JdbcTarget:
         if key is None or partitions <= 1:
             return self._reader().option("dbtable", name).load()
         bounds = self.query(f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {name}').first()
-        lo, hi = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+        lo, hi = bounds[0], bounds[1]
         if lo is None:
             return self._reader().option("dbtable", name).load()
         return (
