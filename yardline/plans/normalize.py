@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, first_seen_ids, number_rows
 from yardline.operators.lookup import null_safe_on, sized
 from yardline.operators.validate import close_enough, dangling_references, union_all, unique_violations
@@ -95,7 +96,8 @@ def plays_table(flat: DataFrame, entities: dict[str, Numbered]) -> Numbered:
 
 def normalize_flat(flat: DataFrame) -> Normalized:
     """All seven tables from a flat play frame (row_id gives file order)."""
-    entities = {name: entity_table(flat, name) for name in _ENTITIES}
+    tasks = {name: (lambda n=name: entity_table(flat, n)) for name in _ENTITIES}
+    entities = run_all(tasks)
     entities["game"] = game_table(flat, entities["season"])
     entities["plays"] = plays_table(flat, entities)
     return Normalized(
@@ -267,7 +269,7 @@ def norm_game(spark: SparkSession, folder: str) -> DataFrame:
 
 def norm_plays(spark: SparkSession, folder: str) -> DataFrame:
     flat = _flat(spark, folder)
-    entities = {name: entity_table(flat, name) for name in ("play_type", "offense", "defense", "quarter")}
+    entities = run_all({name: (lambda n=name: entity_table(flat, n)) for name in ("play_type", "offense", "defense", "quarter")})
     return plays_table(flat, entities).df
 
 

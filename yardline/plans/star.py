@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.functions.text import canonical, strip_spaces
+from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, number_rows
 from yardline.operators.lookup import checked, equal_on, sized
 from yardline.plans.schema import STAR
@@ -343,15 +344,14 @@ class Star:
 def build_dimensions(sources: Sources, *, repaired: bool = False) -> dict[str, Numbered]:
     db, csv = sources.db, sources.csv_plays
     spark = db["plays"].sparkSession
-    quarters = highest_quarter(db, csv) if repaired else 4
-    return {
-        "dim_game": build_dim_game(db, csv),
-        "dim_offense": build_dim_team("dim_offense", db, csv, repaired=repaired),
-        "dim_defense": build_dim_team("dim_defense", db, csv, repaired=repaired),
-        "dim_time": build_dim_time(spark, quarters),
-        "dim_position": build_dim_position(db, csv, repaired=repaired),
-        "dim_goal": build_dim_goal(db, csv, repaired=repaired),
-    }
+    return run_all({
+        "dim_game": lambda: build_dim_game(db, csv),
+        "dim_offense": lambda: build_dim_team("dim_offense", db, csv, repaired=repaired),
+        "dim_defense": lambda: build_dim_team("dim_defense", db, csv, repaired=repaired),
+        "dim_time": lambda: build_dim_time(spark, highest_quarter(db, csv) if repaired else 4),
+        "dim_position": lambda: build_dim_position(db, csv, repaired=repaired),
+        "dim_goal": lambda: build_dim_goal(db, csv, repaired=repaired),
+    })
 
 
 def staged_plays(sources: Sources, *, repaired: bool = False) -> DataFrame:
