@@ -34,3 +34,11 @@ def test_first_seen_ids_number_by_first_row(spark):
     df = spark.createDataFrame([(3, "a"), (1, "b"), (2, None), (4, "b"), (5, "a")], "row_id bigint, v string")
     out = first_seen_ids(df, ["v"], "row_id")
     assert sorted((r.id, r.v) for r in out.df.collect()) == [(1, "b"), (2, None), (3, "a")]
+
+
+def test_known_large_input_skips_the_count(spark):
+    df = _skewed(spark, 5000)
+    out = number_rows(df, ["g", "row_id"], "k", single_task_rows=10, rows_hint=5000)
+    assert out.rows == 5000
+    ref = number_rows(df, ["g", "row_id"], "k")
+    assert sorted(out.df.collect()) == sorted(ref.df.collect())

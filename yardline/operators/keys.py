@@ -36,6 +36,9 @@ _LOCAL_BITS = 33
 # count is exact (checked after materializing), so the task is bounded.
 SINGLE_TASK_ROWS = 1_000_000
 
+# Target rows per range partition when the data decides the partition count.
+ROWS_PER_RANGE = 2_000_000
+
 
 @dataclass(frozen=True)
 class Numbered:
@@ -61,24 +64,32 @@ def number_rows(
     start: int = 1,
     label: str = "keys",
     single_task_rows: int | None = None,
+    rows_hint: int | None = None,
 ) -> Numbered:
     """Add ``key`` = start, start+1, ... in ``order`` (ascending, nulls first
     for plain column names). Ties get distinct, arbitrary consecutive keys.
 
     The result is materialized in shared storage; its row count comes back
-    with it so callers can size later joins without counting again.
+    with it so callers can size later joins without counting again. A caller
+    that already knows the input is large passes ``rows_hint`` and skips the
+    materialize-and-count of the input.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     sort = _sort_exprs(order)
     columns = df.columns
-    source = materialize(df, f"{label}-in")
-    rows = source.count()
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    if rows <= limit:
-        w = Window.orderBy(*sort)
-        numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
-        return Numbered(numbered, rows)
+    if rows_hint is not None and rows_hint > limit:
+        source, rows = df, rows_hint
+    else:
+        source = materialize(df, f"{label}-in")
+        rows = source.count()
+        if rows <= limit:
+            w = Window.orderBy(*sort)
+            numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
+            return Numbered(numbered, rows)
+    n = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE)
+    )
     ranged = (
         source.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
@@ -86,23 +97,18 @@ def number_rows(
     )
     staged = materialize(ranged, label)
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
-    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n")).collect()
     # One row per partition: bounded by the partition count, not the data.
-    offsets, total, running = [], 0, 0
-    for r in sorted(counts, key=lambda r: r[_PART]):
-        offsets.append((int(r[_PART]), running))
-        running += int(r["_n"])
-    total = running
-    if total == 0:
-        empty = staged.select(*columns, F.lit(None).cast("bigint").alias(key)).limit(0)
-        return Numbered(empty.select(key, *columns), 0)
-    offset_df = spark.createDataFrame(offsets, f"{_PART} bigint, {_OFFSET} bigint")
+    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    numbered = staged.join(F.broadcast(offset_df), part == F.col(_PART)).select(
+    numbered = staged.join(F.broadcast(offsets), part == F.col(_PART)).select(
         (F.col(_OFFSET) + local + F.lit(start)).cast("bigint").alias(key),
         *columns,
     )
-    return Numbered(numbered, total)
+    if rows_hint is not None and source is df:
+        rows = staged.count()
+    return Numbered(numbered, rows)
 
 
 def first_seen_ids(

@@ -322,11 +322,14 @@ def look_up_keys(staged: DataFrame, dims: dict[str, Numbered]) -> DataFrame:
     return out.drop("_game_text")
 
 
-def number_fact(keyed: DataFrame, *, start: int = 1, label: str = "fact_plays") -> Numbered:
+def number_fact(keyed: DataFrame, *, start: int = 1, label: str = "fact_plays", rows_hint: int | None = None) -> Numbered:
     """fact_plays_tk in fact order. The source row identity ends the sort key,
     so ties (identical rows only) never pile into one range partition."""
     cols = ["source", "source_id"] + FACT_KEYS + ["yards_gained", "play_type"]
-    out = number_rows(keyed.select(*cols), FACT_ORDER + ["source", "source_id"], "fact_plays_tk", start=start, label=label)
+    out = number_rows(
+        keyed.select(*cols), FACT_ORDER + ["source", "source_id"], "fact_plays_tk",
+        start=start, label=label, rows_hint=rows_hint,
+    )
     return Numbered(out.df.select(*STAR["fact_plays"].columns), out.rows)
 
 
@@ -366,10 +369,16 @@ def build_star(sources: Sources, *, repaired: bool = False) -> Star:
     """The six dimensions, each computed once, and the fact looked up in them."""
     dims = build_dimensions(sources, repaired=repaired)
     keyed = look_up_keys(staged_plays(sources, repaired=repaired), dims)
-    fact = number_fact(keyed)
+    fact = number_fact(keyed, rows_hint=source_rows(sources))
     return Star({**dims, "fact_plays": fact})
 
 
+def source_rows(sources: Sources) -> int:
+    """Plays in both sources (one fact row each); parquet answers from metadata."""
+    n = sources.db["plays"].count()
+    return n + (sources.csv_plays.count() if sources.csv_plays is not None else 0)
+
+
 # Entry points over a folder of parquet tables ----------------------------------
 
 
