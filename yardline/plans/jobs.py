@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, number_rows
 from yardline.operators.lookup import null_safe_on
 from yardline.plans import star as star_plans
@@ -236,17 +237,20 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     batch = materialize(batch.select("row_id", *FLAT_COLUMNS), "batch")
     if batch.limit(1).count() == 0:
         return spark.createDataFrame([], STAR["fact_plays"].schema)
-    dims: dict[str, Numbered] = {}
-    for name in ["dim_game", "dim_offense", "dim_defense", "dim_position", "dim_goal"]:
+    def merge(name: str) -> Numbered:
         spec = STAR[name]
         natural = ["game_id"] if name == "dim_game" else _BATCH_DIMS[name]
         existing = target.read(name)
         new = _new_members(existing, _batch_members(name, batch), natural)
-        numbered = number_rows(new, natural, spec.primary_key, start=_max_key(existing, spec.primary_key) + 1, label=f"{name}-new")
+        first = _max_key(existing, spec.primary_key) + 1
+        numbered = number_rows(new, natural, spec.primary_key, start=first, label=f"{name}-new")
         if numbered.rows:
             target.write(numbered.df.select(*spec.columns), name, mode="append")
         merged = target.read(name)
-        dims[name] = Numbered(merged, merged.count())
+        return Numbered(merged, merged.count())
+
+    names = ["dim_game", "dim_offense", "dim_defense", "dim_position", "dim_goal"]
+    dims: dict[str, Numbered] = run_all({n: (lambda n=n: merge(n)) for n in names})
     time = target.read("dim_time")
     dims["dim_time"] = Numbered(time, time.count())
     staged = star_plans.staged_union(None, star_plans.stage_csv(batch))
