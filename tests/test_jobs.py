@@ -98,3 +98,20 @@ def test_csv_roundtrip_loses_nothing(spark, sf_dir):
     assert back.columns == original.columns
     assert back.schema == original.schema
     assert rows_of(back) == rows_of(original)
+
+
+def test_append_recovers_from_a_crash_between_fact_and_commit(spark, small_dir):
+    db_only = read_sources(spark, small_dir, with_csv=False)
+    target = FolderTarget(spark, new_folder(spark, "t-crash"))
+    jobs.build_and_write_star(db_only, target)
+    batch = read_table(spark, small_dir, "csv_plays")
+    jobs.append_batch(target, batch)
+    fact_rows = target.read("fact_plays").count()
+    # Simulate losing the commit record after the fact rows were written.
+    log = target.read(jobs.BATCH_LOG)
+    lost = FolderTarget(spark, new_folder(spark, "t-crash-copy"))
+    for name in STAR_ORDER:
+        lost.write(target.read(name), name)
+    lost.write(log, jobs.BATCH_LOG)
+    assert jobs.append_batch(lost, batch).count() == 0
+    assert lost.read("fact_plays").count() == fact_rows

@@ -8,6 +8,7 @@ kept beside the tables, so an interrupted load can be finished exactly.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from yardline.sources.targets import FolderTarget, JdbcTarget
 from yardline.workspace import materialize, new_folder
 
 LOAD_LOG = "etl_load_log"
-BATCH_LOG = "batch_rows_loaded"
+BATCH_LOG = "batch_rows_loaded"      # (row_id, batch): rows of each batch, written before its fact rows
+BATCH_DONE = "batch_commits"         # (batch, first_key, last_key): batches whose fact rows are in
 
 
 class LoadRefused(RuntimeError):
@@ -223,20 +225,48 @@ def _batch_members(name: str, batch: DataFrame) -> DataFrame:
     return batch.select(F.col("yards_to_go").cast("int"), F.col("down").cast("double")).distinct()
 
 
+def _loaded_row_ids(target) -> DataFrame | None:
+    """Row ids of committed batches. A batch whose fact rows were written but
+    whose commit was not (a crash in between) is committed here first, so a
+    replay never appends its rows twice."""
+    if not target.exists(BATCH_LOG):
+        return None
+    spark = target.spark
+    done = target.read(BATCH_DONE) if target.exists(BATCH_DONE) else None
+    pending = target.read(BATCH_LOG).select("batch", "first_key", "last_key").distinct()
+    if done is not None:
+        pending = pending.join(done.select("batch"), "batch", "left_anti")
+    fact = target.read("fact_plays")
+    for r in pending.collect():  # one row per unfinished batch
+        present = fact.where(F.col("fact_plays_tk").between(r["first_key"], r["last_key"])).count()
+        if present == r["last_key"] - r["first_key"] + 1:
+            commit = spark.createDataFrame([(r["batch"], r["first_key"], r["last_key"])],
+                                           "batch string, first_key bigint, last_key bigint")
+            target.write(commit, BATCH_DONE, mode="append")
+    if not target.exists(BATCH_DONE):
+        return None
+    return target.read(BATCH_LOG).join(target.read(BATCH_DONE).select("batch"), "batch", "left_semi").select("row_id")
+
+
 def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFrame:
     """Add a batch of cleaned plays to an existing star in ``target``.
 
     Existing members and keys never change. New members get keys after the
     dimension's current maximum, in the dimension's key order; batch rows are
     looked up as the fact build does and get fact keys after the current
-    maximum, in fact order. Row ids already loaded are skipped, so applying
-    the same batch twice appends nothing. Returns the appended fact rows."""
+    maximum, in fact order. Row ids of committed batches are skipped, so
+    applying the same batch twice appends nothing; the batch's row ids and key
+    range are logged before its fact rows and committed after them, so a
+    crash in between is recognised on the next call. Returns the appended
+    fact rows."""
     spark = batch.sparkSession
-    if target.exists(BATCH_LOG):
-        batch = batch.join(target.read(BATCH_LOG).select("row_id"), "row_id", "left_anti")
+    loaded = _loaded_row_ids(target)
+    if loaded is not None:
+        batch = batch.join(loaded, "row_id", "left_anti")
     batch = materialize(batch.select("row_id", *FLAT_COLUMNS), "batch")
     if batch.limit(1).count() == 0:
         return spark.createDataFrame([], STAR["fact_plays"].schema)
+
     def merge(name: str) -> Numbered:
         spec = STAR[name]
         natural = ["game_id"] if name == "dim_game" else _BATCH_DIMS[name]
@@ -255,10 +285,18 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     dims["dim_time"] = Numbered(time, time.count())
     staged = star_plans.staged_union(None, star_plans.stage_csv(batch))
     keyed = star_plans.look_up_keys(staged, dims)
-    fact = target.read("fact_plays")
-    appended = star_plans.number_fact(keyed, start=_max_key(fact, "fact_plays_tk") + 1, label="fact-append")
+    first = _max_key(target.read("fact_plays"), "fact_plays_tk") + 1
+    appended = star_plans.number_fact(keyed, start=first, label="fact-append")
+    batch_id = uuid.uuid4().hex
+    last = first + appended.rows - 1
+    target.write(
+        batch.select("row_id", F.lit(batch_id).alias("batch"), F.lit(first).cast("bigint").alias("first_key"),
+                     F.lit(last).cast("bigint").alias("last_key")),
+        BATCH_LOG, mode="append",
+    )
     target.write(appended.df, "fact_plays", mode="append")
-    target.write(batch.select("row_id"), BATCH_LOG, mode="append")
+    commit = spark.createDataFrame([(batch_id, first, last)], "batch string, first_key bigint, last_key bigint")
+    target.write(commit, BATCH_DONE, mode="append")
     return appended.df
 
 
