@@ -86,7 +86,7 @@ def number_rows(
         if rows <= limit:
             w = Window.orderBy(*sort)
             numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
-            return Numbered(numbered, rows)
+            return Numbered(materialize(numbered, label), rows)
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE)
     )
