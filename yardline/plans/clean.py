@@ -87,14 +87,15 @@ def exact_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> Data
     return ranked.where(F.col("sample_rank") <= sample_size(n, fraction))
 
 
-def split_branches(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+def split_branches(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, dict[str, int]]:
     """Tag every row 'csv' (in the exact sample) or 'db' (the complement).
-    Both sides come from one numbering, so they are disjoint and complete."""
+    Both sides come from one numbering, so they are disjoint and complete;
+    the branch sizes come with them (k and n - k)."""
     keyed = rows.withColumn("_h", sample_order(F.col("row_id"), seed))
     numbered = number_rows(keyed, ["_h", "row_id"], "_rank", label="split")
     k = sample_size(numbered.rows, fraction)
     branch = F.when(F.col("_rank") <= k, "csv").otherwise("db").alias("branch")
-    return numbered.df.select("row_id", branch, *FLAT_COLUMNS)
+    return numbered.df.select("row_id", branch, *FLAT_COLUMNS), {"db": numbered.rows - k, "csv": k}
 
 
 def split_and_write(
@@ -112,17 +113,13 @@ def split_and_write(
     their branch, and the row count of each branch.
     """
     complete = complete_rows(parse_raw_plays(raw))
-    tagged = split_branches(complete, fraction, seed)
-
-    counts = {}
+    tagged, counts = split_branches(complete, fraction, seed)
     written = []
     for branch in ("db", "csv"):
         path = f"{out_dir.rstrip('/')}/{branch}"
         write_csv(tagged.where(F.col("branch") == branch).drop("branch"), path)
         back = read_csv(spark, path, FLAT_SCHEMA)
         written.append(back.select("row_id", F.lit(branch).alias("branch"), *FLAT_COLUMNS))
-    for r in written[0].unionByName(written[1]).groupBy("branch").count().collect():
-        counts[r["branch"]] = int(r["count"])
     return written[0].unionByName(written[1]), counts
 
 
