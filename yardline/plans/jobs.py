@@ -37,6 +37,11 @@ class LoadRefused(RuntimeError):
 
 
 def _first_rows(df: DataFrame, n: int = 20) -> list:
+    """Up to ``n`` example findings. Counting first is one job over all
+    partitions; a bare limit would scan partitions in growing rounds and,
+    on clean data, run several jobs to prove there is nothing."""
+    if df.count() == 0:
+        return []
     return [tuple(r) for r in df.limit(n).collect()]
 
 
