@@ -43,3 +43,19 @@ def test_folder_target_create_if_missing_leaves_data_alone(spark):
     target.write(spark.createDataFrame([(1, "x")], schema), "t", mode="append")
     assert target.create_if_missing("t", spark.createDataFrame([], schema).schema) is False
     assert target.read("t").count() == 1
+
+
+def test_catalog_target_loads_a_bucketed_fact(spark, small_dir):
+    from yardline.plans import jobs
+    from yardline.sources.tables import read_sources
+    from yardline.sources.targets import CatalogTarget
+
+    db_name = f"yl_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db_name}")
+    target = CatalogTarget(spark, new_folder(spark, "t-catalog"), database=db_name,
+                           buckets={"fact_plays": (4, "game_tk")})
+    report = jobs.run_etl(read_sources(spark, small_dir), target)
+    written = {r.table_name: r.rows_written for r in report.collect()}
+    assert target.read("fact_plays").count() == written["fact_plays"]
+    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {db_name}.fact_plays").collect()
+    assert any(r[0] == "Num Buckets" and r[1].strip() == "4" for r in detail)

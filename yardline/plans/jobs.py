@@ -168,6 +168,21 @@ def run_etl(sources: Sources, target: FolderTarget | JdbcTarget) -> DataFrame:
     return spark.createDataFrame(report, "load_order int, table_name string, rows_written bigint")
 
 
+def extract_build_load(
+    spark: SparkSession,
+    db: JdbcTarget,
+    csv_path: str | None,
+    target: FolderTarget | JdbcTarget,
+    *,
+    partitions: int = 8,
+) -> DataFrame:
+    """The whole ETL in order: extract the database in parallel id ranges and
+    the play file with declared types, build the star, check it, and load it
+    dimensions first. Returns (load_order, table_name, rows_written)."""
+    sources, _ = extract_sources(spark, db, csv_path, partitions=partitions)
+    return run_etl(sources, target)
+
+
 def resume_etl(sources: Sources, target: FolderTarget | JdbcTarget) -> DataFrame:
     """Finish an interrupted star load.
 

@@ -113,3 +113,51 @@ class JdbcTarget:
             return False
         self.write(self.spark.createDataFrame([], schema), name, mode="ignore")
         return True
+
+
+class CatalogTarget:
+    """Tables of the session catalog, stored as parquet under ``location``.
+
+    ``buckets`` maps a table name to (bucket count, column): such a table is
+    written bucketed and sorted by that column, so later joins and
+    aggregations on it read co-located data without a shuffle.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        *,
+        database: str = "default",
+        buckets: dict[str, tuple[int, str]] | None = None,
+    ):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.database = database
+        self.buckets = buckets or {}
+
+    def qualified(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.qualified(name))
+
+    def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
+        if mode == "append" and self.exists(name):
+            # An existing table keeps its own layout (including buckets).
+            df.write.insertInto(self.qualified(name))
+            return
+        w = df.write.mode(mode).format("parquet").option("path", f"{self.location}/{name}")
+        if name in self.buckets:
+            n, column = self.buckets[name]
+            w = w.bucketBy(n, column).sortBy(column)
+        w.saveAsTable(self.qualified(name))
+
+    def create_if_missing(self, name: str, schema: StructType) -> bool:
+        if self.exists(name):
+            return False
+        self.write(self.spark.createDataFrame([], schema), name, mode="ignore")
+        return True
