@@ -59,3 +59,25 @@ def test_catalog_target_loads_a_bucketed_fact(spark, small_dir):
     assert target.read("fact_plays").count() == written["fact_plays"]
     detail = spark.sql(f"DESCRIBE TABLE EXTENDED {db_name}.fact_plays").collect()
     assert any(r[0] == "Num Buckets" and r[1].strip() == "4" for r in detail)
+
+
+def test_file_order_is_recovered_across_files(spark):
+    from yardline.sources.csv import read_csv_in_file_order
+
+    # Made-up rows written as three files in a known order.
+    df = spark.range(3000).select((F.col("id") * 7 % 1000).alias("v"), F.col("id").alias("pos"))
+    path = new_folder(spark, "t-order")
+    write_csv(df.repartitionByRange(3, "pos").sortWithinPartitions("pos"), path)
+    back = read_csv_in_file_order(spark, path, df.schema)
+    got = [(r.row_id, r.pos) for r in back.orderBy("row_id").collect()]
+    assert got == [(i + 1, i) for i in range(3000)]
+
+
+def test_row_differences_reports_cells_and_missing_rows(spark):
+    from yardline.operators.validate import row_differences
+
+    # Made-up tables: one changed cell, one float within tolerance, one row missing.
+    a = spark.createDataFrame([(1, "x", 1.0), (2, "y", 2.0), (3, "z", None)], "k int, s string, d double")
+    b = spark.createDataFrame([(1, "x", 1.0 + 1e-9), (2, "Y", 2.0)], "k int, s string, d double")
+    diffs = sorted(tuple(r) for r in row_differences(a, b, "k", ["s", "d"], float_columns={"d"}).collect())
+    assert diffs == [(2, "s", "y", "Y"), (3, "*", "present", None)]

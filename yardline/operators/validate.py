@@ -73,3 +73,49 @@ def close_enough(a, b, rtol: float = 1e-5, atol: float = 1e-8):
     return a.eqNullSafe(b) | (
         a.isNotNull() & b.isNotNull() & (F.abs(a - b) <= F.lit(atol) + F.lit(rtol) * F.abs(b))
     )
+
+
+def row_differences(
+    expected: DataFrame,
+    actual: DataFrame,
+    key: str,
+    columns: list[str],
+    *,
+    float_columns: set[str] = frozenset(),
+    rtol: float = 1e-5,
+    atol: float = 1e-8,
+) -> DataFrame:
+    """Cell-by-cell differences of two tables matched on ``key``.
+
+    One row per (key, column_name) whose values differ (null equals null;
+    ``float_columns`` within the tolerances), with both values as text, and
+    one row with column_name '*' per key present on one side only (expected
+    or actual null). Both sides are shuffled once on the key; nothing is
+    collected."""
+    e = expected.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_e_{c}") for c in columns], F.lit(True).alias("_in_e"))
+    a = actual.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_a_{c}") for c in columns], F.lit(True).alias("_in_a"))
+    joined = e.join(a, "_k", "full_outer")
+    both = F.col("_in_e").isNotNull() & F.col("_in_a").isNotNull()
+    checks = [
+        F.struct(
+            F.lit("*").alias("column_name"),
+            F.when(F.col("_in_e").isNotNull(), F.lit("present")).alias("expected"),
+            F.when(F.col("_in_a").isNotNull(), F.lit("present")).alias("actual"),
+            (~both).alias("bad"),
+        )
+    ]
+    for c in columns:
+        ev, av = F.col(f"_e_{c}"), F.col(f"_a_{c}")
+        same = close_enough(ev, av, rtol, atol) if c in float_columns else ev.eqNullSafe(av)
+        checks.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                ev.cast("string").alias("expected"),
+                av.cast("string").alias("actual"),
+                (both & ~same).alias("bad"),
+            )
+        )
+    return (
+        joined.select(F.col("_k").alias(key), F.inline(F.filter(F.array(*checks), lambda s: s["bad"])))
+        .drop("bad")
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, first_seen_ids, number_rows
 from yardline.operators.lookup import null_safe_on, sized
-from yardline.operators.validate import close_enough, dangling_references, union_all, unique_violations
+from yardline.operators.validate import dangling_references, row_differences, union_all, unique_violations
 from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER
 from yardline.sources.tables import read_db_folder, read_table
 from yardline.workspace import materialize
@@ -204,29 +204,15 @@ def roundtrip_findings(flat: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     rebuilt = rejoin(tables)
     rebuilt_cols = rebuilt.columns[1:]
     ranked = number_rows(flat.select("row_id", *FLAT_COLUMNS), ["row_id"], "_rank", label="roundtrip").df
-    r = rebuilt.select(F.col("play_id"), *[F.col(c).alias(f"_a_{c}") for c in FLAT_COLUMNS])
-    joined = ranked.join(r, F.col("_rank") == F.col("play_id"), "left")
     doubles = {f.name for f in FLAT_SCHEMA.fields if f.dataType.typeName() == "double"}
-    checks = [
-        F.struct(
-            F.lit("*").alias("column_name"),
-            F.lit(None).cast("string").alias("expected"),
-            F.lit(None).cast("string").alias("actual"),
-            F.col("play_id").isNull().alias("bad"),
-        )
-    ]
-    for c in FLAT_COLUMNS:
-        e, a = F.col(c), F.col(f"_a_{c}")
-        same = close_enough(e, a) if c in doubles else e.eqNullSafe(a)
-        checks.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                e.cast("string").alias("expected"),
-                a.cast("string").alias("actual"),
-                (F.col("play_id").isNotNull() & ~same).alias("bad"),
-            )
-        )
-    findings = joined.select("row_id", F.inline(F.filter(F.array(*checks), lambda s: s["bad"]))).drop("bad")
+    diffs = row_differences(ranked, rebuilt.withColumnRenamed("play_id", "_rank"), "_rank", FLAT_COLUMNS, float_columns=doubles)
+    # Report by input row_id; a play the joins lost shows as '*' with null values.
+    ids = ranked.select("_rank", "row_id")
+    findings = diffs.join(ids, "_rank").select(
+        "row_id", "column_name",
+        F.when(F.col("column_name") != "*", F.col("expected")).alias("expected"),
+        F.when(F.col("column_name") != "*", F.col("actual")).alias("actual"),
+    )
     if rebuilt_cols != FLAT_COLUMNS:
         spark = flat.sparkSession
         order = spark.createDataFrame([(None, "#order", ",".join(FLAT_COLUMNS), ",".join(rebuilt_cols))],

@@ -68,3 +68,33 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], *, multili
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write a CSV folder with a header and no index column, keeping spaces."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+
+
+def read_csv_in_file_order(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    key: str = "row_id",
+    multiline: bool = False,
+) -> DataFrame:
+    """Read a CSV and number its rows 1..n in file order (files by name, then
+    position inside each file), for files that carry no row identity.
+
+    The position comes from the scan itself: the file's path, the split's
+    start offset and an increasing id assigned while the split is read. The
+    numbering then runs distributed, so no task ever holds the whole file."""
+    from pyspark.sql import functions as F
+
+    from yardline.operators.keys import number_rows
+
+    df = read_csv(spark, path, schema, multiline=multiline)
+    columns = df.columns
+    tagged = df.select(
+        *columns,
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seen"),
+    )
+    numbered = number_rows(tagged, ["_file", "_block", "_seen"], key, label="file-order")
+    return numbered.df.select(key, *columns)
