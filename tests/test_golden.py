@@ -1,4 +1,4 @@
-"""Seven hand-made plays that exercise every quirk of the reference rules.
+"""Seven hand-made plays that exercise every quirk of the default star rules.
 
 All values are made up for the test. Rows 0-3 form the database (after
 normalization), rows 4-6 the play file.

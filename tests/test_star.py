@@ -9,7 +9,7 @@ def test_staging(spark, sf_dir, duck):
     assert_same(star.games_with_season_year(spark, sf_dir), duck, star_sql.GAMES_WITH_SEASON_SQL)
 
 
-def test_reference_dimensions(spark, sf_dir, duck):
+def test_default_rule_dimensions(spark, sf_dir, duck):
     assert_same(star.dim_game(spark, sf_dir), duck, star_sql.DIM_GAME_SQL)
     assert_same(star.dim_offense(spark, sf_dir), duck, star_sql.DIM_OFFENSE_SQL)
     assert_same(star.dim_defense(spark, sf_dir), duck, star_sql.DIM_DEFENSE_SQL)

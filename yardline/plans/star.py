@@ -6,11 +6,11 @@ and then looked up by the fact, so stored dimensions and fact keys agree.
 
 Two sets of rules share the same builders:
 
-* **reference rules** reproduce the original warehouse exactly, including its
-  one-sided quirks: offense and defense members come from the file only, the
-  time grid stops at quarter 4, only file text is canonicalized, database
-  yard lines and downs are truncated in the dimensions while file scores and
-  yard lines are truncated in the fact;
+* **default rules** keep the star's established semantics, one-sided quirks
+  included: offense and defense members come from the file only, the time
+  grid stops at quarter 4, only file text is canonicalized, database yard
+  lines and downs are truncated in the dimensions while file scores and yard
+  lines are truncated in the fact;
 * **repaired rules** canonicalize both sources, keep doubles untruncated, drop
   null members on both sides and extend the time grid to overtime.
 
@@ -94,7 +94,7 @@ def stage_db(db: dict[str, DataFrame], *, repaired: bool = False) -> DataFrame:
 def stage_csv(csv: DataFrame, *, repaired: bool = False) -> DataFrame:
     """File plays in the staging shape.
 
-    Reference rules: canonical teams and play type, side of field stripped
+    Default rules: canonical teams and play type, side of field stripped
     of spaces with case kept, scores and yard line truncated to int.
     Repaired rules: canonical side of field too, doubles kept."""
     if repaired:
@@ -216,7 +216,7 @@ def team_members(df: DataFrame, team: str, score: str) -> DataFrame:
 def build_dim_team(name: str, db: dict[str, DataFrame] | None, csv: DataFrame | None, *, repaired: bool = False) -> Numbered:
     """dim_offense or dim_defense.
 
-    Reference rules: distinct canonical pairs of the file only, nulls kept
+    Default rules: distinct canonical pairs of the file only, nulls kept
     (empty without a file). Repaired: both sources, null pairs dropped."""
     side = "offense" if name == "dim_offense" else "defense"
     parts = []

@@ -9,7 +9,7 @@ def canon(x: str) -> str:
     return f"upper(trim({x}, ' '))"
 
 
-# File plays conformed to the staging shape with the reference's rules.
+# File plays conformed to the staging shape with the default rules.
 STAGE_CSV_SQL = f"""
 SELECT row_id, quarter AS quarter_number, game_id,
        {canon('offense_team')} AS offense_team_name, CAST(trunc(offense_team_score) AS INT) AS offense_score,
@@ -164,7 +164,7 @@ FROM k
 """
 
 
-# Every play of both sources with its six keys, under the reference's rules.
+# Every play of both sources with its six keys, under the default rules.
 FACT_PLAYS_SQL = _fact(STAGED_UNION_SQL, DIM_GAME_SQL, DIM_OFFENSE_SQL, DIM_DEFENSE_SQL, _DIM_TIME_SQL,
                        DIM_POSITION_SQL, DIM_GOAL_SQL)
 
