@@ -15,7 +15,9 @@ warehouse scale that task is the whole job. Instead:
    the counts into running offsets, and add them to the local positions.
 
 Skew is harmless as long as the sort key ends in a unique column: the range
-partitioner then splits one heavy value across several partitions.
+partitioner then splits one heavy value across several partitions. A unique
+sort key also makes the numbering deterministic, so a recomputation after a
+lost executor assigns the same keys.
 """
 
 from __future__ import annotations
@@ -86,7 +88,10 @@ def number_rows(
         if rows <= limit:
             w = Window.orderBy(*sort)
             numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
-            return Numbered(materialize(numbered, label), rows)
+            # Kept for reuse; if cached blocks are lost, the numbering is
+            # recomputed from the materialized input and comes out the same
+            # whenever the sort key is unique (as for every caller here).
+            return Numbered(numbered.persist(), rows)
     n = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE)
     )
