@@ -115,3 +115,22 @@ def test_append_recovers_from_a_crash_between_fact_and_commit(spark, small_dir):
     lost.write(log, jobs.BATCH_LOG)
     assert jobs.append_batch(lost, batch).count() == 0
     assert lost.read("fact_plays").count() == fact_rows
+
+
+def test_append_aborts_a_batch_that_crashed_before_its_fact_rows(spark, small_dir):
+    db_only = read_sources(spark, small_dir, with_csv=False)
+    target = FolderTarget(spark, new_folder(spark, "t-abort"))
+    jobs.build_and_write_star(db_only, target)
+    base = target.read("fact_plays").count()
+    batch = read_table(spark, small_dir, "csv_plays")
+    # Simulate a crash after logging the batch's rows but before its fact rows.
+    stale = batch.select("row_id", F.lit("stale").alias("batch"), F.lit(base + 1).cast("bigint").alias("first_key"),
+                         F.lit(base + batch.count()).cast("bigint").alias("last_key"))
+    target.write(stale, jobs.BATCH_LOG)
+    appended = jobs.append_batch(target, batch)
+    assert appended.count() == batch.count()
+    assert sorted(r[0] for r in appended.select("fact_plays_tk").collect())[0] == base + 1
+    states = {r.batch: r.state for r in target.read(jobs.BATCH_DONE).collect()}
+    assert states["stale"] == "aborted"
+    assert jobs.append_batch(target, batch).count() == 0
+    assert target.read("fact_plays").count() == base + batch.count()

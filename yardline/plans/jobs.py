@@ -29,7 +29,7 @@ from yardline.workspace import materialize, new_folder
 
 LOAD_LOG = "etl_load_log"
 BATCH_LOG = "batch_rows_loaded"      # (row_id, batch): rows of each batch, written before its fact rows
-BATCH_DONE = "batch_commits"         # (batch, first_key, last_key): batches whose fact rows are in
+BATCH_DONE = "batch_commits"         # (batch, first_key, last_key, state): settled batches
 
 
 class LoadRefused(RuntimeError):
@@ -245,27 +245,50 @@ def _batch_members(name: str, batch: DataFrame) -> DataFrame:
     return batch.select(F.col("yards_to_go").cast("int"), F.col("down").cast("double")).distinct()
 
 
-def _loaded_row_ids(target) -> DataFrame | None:
-    """Row ids of committed batches. A batch whose fact rows were written but
-    whose commit was not (a crash in between) is committed here first, so a
-    replay never appends its rows twice."""
+_COMMIT_SCHEMA = "batch string, first_key bigint, last_key bigint, state string"
+
+
+def _record(target, batch: str, first: int, last: int, state: str) -> None:
+    row = target.spark.createDataFrame([(batch, first, last, state)], _COMMIT_SCHEMA)
+    target.write(row, BATCH_DONE, mode="append")
+
+
+def _resolve_pending(target) -> None:
+    """Settle every batch whose rows were logged but never committed: if its
+    whole key range is in the fact, its fact append finished (commit it);
+    otherwise nothing of it was kept (abort it, its keys are free again).
+    This runs before any new append, so a pending range is never reused
+    before it is settled."""
     if not target.exists(BATCH_LOG):
-        return None
-    spark = target.spark
-    done = target.read(BATCH_DONE) if target.exists(BATCH_DONE) else None
+        return
     pending = target.read(BATCH_LOG).select("batch", "first_key", "last_key").distinct()
-    if done is not None:
-        pending = pending.join(done.select("batch"), "batch", "left_anti")
+    if target.exists(BATCH_DONE):
+        pending = pending.join(target.read(BATCH_DONE).select("batch"), "batch", "left_anti")
     fact = target.read("fact_plays")
-    for r in pending.collect():  # one row per unfinished batch
+    for r in pending.collect():  # one row per unsettled batch, normally none
         present = fact.where(F.col("fact_plays_tk").between(r["first_key"], r["last_key"])).count()
-        if present == r["last_key"] - r["first_key"] + 1:
-            commit = spark.createDataFrame([(r["batch"], r["first_key"], r["last_key"])],
-                                           "batch string, first_key bigint, last_key bigint")
-            target.write(commit, BATCH_DONE, mode="append")
-    if not target.exists(BATCH_DONE):
+        complete = present == r["last_key"] - r["first_key"] + 1
+        _record(target, r["batch"], r["first_key"], r["last_key"], "committed" if complete else "aborted")
+
+
+def _loaded_row_ids(target) -> DataFrame | None:
+    """Row ids of committed batches."""
+    if not (target.exists(BATCH_LOG) and target.exists(BATCH_DONE)):
         return None
-    return target.read(BATCH_LOG).join(target.read(BATCH_DONE).select("batch"), "batch", "left_semi").select("row_id")
+    committed = target.read(BATCH_DONE).where(F.col("state") == "committed").select("batch")
+    return target.read(BATCH_LOG).join(committed, "batch", "left_semi").select("row_id")
+
+
+def _fact_high_water(target) -> int:
+    """The largest fact key, from the commit records. The fact itself is
+    scanned once, on the first append, and its maximum kept as a base record."""
+    if target.exists(BATCH_DONE):
+        done = target.read(BATCH_DONE)
+        if done.where(F.col("batch") == "base").limit(1).count():
+            return int(done.where(F.col("state") == "committed").agg(F.max("last_key")).first()[0] or 0)
+    base = _max_key(target.read("fact_plays"), "fact_plays_tk")
+    _record(target, "base", 0, base, "committed")
+    return base
 
 
 def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFrame:
@@ -280,6 +303,7 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     crash in between is recognised on the next call. Returns the appended
     fact rows."""
     spark = batch.sparkSession
+    _resolve_pending(target)
     loaded = _loaded_row_ids(target)
     if loaded is not None:
         batch = batch.join(loaded, "row_id", "left_anti")
@@ -305,7 +329,7 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     dims["dim_time"] = Numbered(time, time.count())
     staged = star_plans.staged_union(None, star_plans.stage_csv(batch))
     keyed = star_plans.look_up_keys(staged, dims)
-    first = _max_key(target.read("fact_plays"), "fact_plays_tk") + 1
+    first = _fact_high_water(target) + 1
     appended = star_plans.number_fact(keyed, start=first, label="fact-append")
     batch_id = uuid.uuid4().hex
     last = first + appended.rows - 1
@@ -315,8 +339,7 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
         BATCH_LOG, mode="append",
     )
     target.write(appended.df, "fact_plays", mode="append")
-    commit = spark.createDataFrame([(batch_id, first, last)], "batch string, first_key bigint, last_key bigint")
-    target.write(commit, BATCH_DONE, mode="append")
+    _record(target, batch_id, first, last, "committed")
     return appended.df
 
 
