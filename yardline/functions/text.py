@@ -50,10 +50,12 @@ def present(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
+    """True when the text is an optional minus sign and digits."""
     return _col(c).rlike(INTEGER_PATTERN)
 
 
 def is_decimal_text(c: Column | str) -> Column:
+    """True when the text is an integer, optionally followed by a point and digits."""
     return _col(c).rlike(DECIMAL_PATTERN)
 
 

@@ -54,6 +54,7 @@ def dangling_references(
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Append frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

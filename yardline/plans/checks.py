@@ -109,22 +109,27 @@ def key_misses(sources: Sources) -> DataFrame:
 
 
 def check_db_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated ids and repeated unique values of the database tables in ``folder``."""
     return db_unique_findings(read_sources(spark, folder, with_csv=False).db)
 
 
 def check_db_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Database rows whose non-null foreign key matches no parent id."""
     return db_foreign_key_findings(read_sources(spark, folder, with_csv=False).db)
 
 
 def check_star_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from ``folder`` and report key violations; empty when sound."""
     built = star_plans.build_star(read_sources(spark, folder))
     return star_findings({n: built.df(n) for n in STAR_ORDER})
 
 
 def reconcile_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and total yards of the sources against the built fact."""
     sources = read_sources(spark, folder)
     return reconcile(sources, star_plans.build_star(sources).df("fact_plays"))
 
 
 def fact_key_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Why fact keys are null, per source and key: null lookup input or no member."""
     return key_misses(read_sources(spark, folder))

@@ -143,25 +143,31 @@ def surrogate_play_keys(flat: DataFrame) -> DataFrame:
 
 
 def read_raw_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw feed of ``folder`` parsed to 16 typed columns, one row per line."""
     return parse_raw_plays(read_table(spark, folder, "raw_plays"))
 
 
 def raw_type_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric raw fields that are present but do not parse."""
     return type_violations(read_table(spark, folder, "raw_plays"))
 
 
 def complete_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed raw lines with a value in all 16 kept columns."""
     return complete_rows(read_raw_plays(spark, folder))
 
 
 def exact_sample_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeatable 20% sample (seed 42) of the complete plays, with ranks."""
     return exact_sample(complete_plays(spark, folder).select("row_id"), 0.2, 42)
 
 
 def play_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parsed line numbered 1..n by game, then line."""
     return surrogate_play_keys(read_raw_plays(spark, folder))
 
 
 def preprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and split the raw feed; both branches written as CSV and read back."""
     out, _ = split_and_write(spark, read_table(spark, folder, "raw_plays"), new_folder(spark, "preprocess"))
     return out

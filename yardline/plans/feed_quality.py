@@ -43,8 +43,10 @@ def late_lines(raw: DataFrame) -> DataFrame:
 
 
 def repeated_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-sent lines of the raw feed in ``folder``."""
     return repeated_lines(read_table(spark, folder, "raw_plays"))
 
 
 def late_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivered lines of the raw feed in ``folder``."""
     return late_lines(read_table(spark, folder, "raw_plays"))

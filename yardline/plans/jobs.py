@@ -79,6 +79,7 @@ def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_normalized(target: FolderTarget | JdbcTarget) -> dict[str, DataFrame]:
+    """The seven normalized tables of a target, in their declared layout."""
     return {n: conform(target.read(n), n) for n in NORMALIZED_ORDER}
 
 
@@ -374,18 +375,22 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize the play file of ``folder`` into a fresh target; report table sizes."""
     target = FolderTarget(spark, new_folder(spark, "normalized"))
     return normalize_and_load(read_table(spark, folder, "csv_plays"), target).report
 
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and write the star from the sources in ``folder``; report rows and key ranges."""
     target = FolderTarget(spark, new_folder(spark, "star"))
     return build_and_write_star(read_sources(spark, folder), target)
 
 
 def raw_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain from the raw feed of ``folder``; returns the loaded fact."""
     return raw_to_star_chain(spark, read_table(spark, folder, "raw_plays"), new_folder(spark, "raw-to-star"))
 
 
 def csv_plays_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The play file written as CSV and read back with inferred types."""
     return csv_roundtrip(spark, read_table(spark, folder, "csv_plays"), new_folder(spark, "csv-roundtrip"))

@@ -229,44 +229,54 @@ def _flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def norm_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Season table of the play file in ``folder``."""
     return entity_table(_flat(spark, folder), "season").df
 
 
 def norm_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter table of the play file in ``folder``."""
     return entity_table(_flat(spark, folder), "quarter").df
 
 
 def norm_offense(spark: SparkSession, folder: str) -> DataFrame:
+    """Offense table (team spelling and score) of the play file in ``folder``."""
     return entity_table(_flat(spark, folder), "offense").df
 
 
 def norm_defense(spark: SparkSession, folder: str) -> DataFrame:
+    """Defense table (team spelling and score) of the play file in ``folder``."""
     return entity_table(_flat(spark, folder), "defense").df
 
 
 def norm_play_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Play type table of the play file in ``folder``."""
     return entity_table(_flat(spark, folder), "play_type").df
 
 
 def norm_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Game table of the play file in ``folder``."""
     flat = _flat(spark, folder)
     return game_table(flat, entity_table(flat, "season")).df
 
 
 def norm_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays table, with its four foreign keys, of the play file in ``folder``."""
     flat = _flat(spark, folder)
     entities = run_all({name: (lambda n=name: entity_table(flat, n)) for name in ("play_type", "offense", "defense", "quarter")})
     return plays_table(flat, entities).df
 
 
 def conflicting_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Game ids of the play file with more than one (year, teams) tuple."""
     return game_conflicts(_flat(spark, folder))
 
 
 def rejoin_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """The database tables of ``folder`` re-joined to flat plays."""
     return rejoin(read_db_folder(spark, folder))
 
 
 def roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize the play file, re-join, and list every difference from the input."""
     flat = _flat(spark, folder)
     return roundtrip_findings(flat, normalize_flat(flat).tables)

@@ -70,15 +70,18 @@ def game_conflicts_between_sources(db: dict[str, DataFrame], csv: DataFrame) ->
 
 
 def play_type_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each canonical play type in ``folder``."""
     s = read_sources(spark, folder)
     return play_type_report(s.db, s.csv_plays)
 
 
 def team_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each canonical team code in ``folder``."""
     s = read_sources(spark, folder)
     return team_report(s.db, s.csv_plays)
 
 
 def game_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Games on which the database and the play file disagree."""
     s = read_sources(spark, folder)
     return game_conflicts_between_sources(s.db, s.csv_plays)

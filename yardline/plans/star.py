@@ -205,11 +205,13 @@ def pick_game_members(candidates: DataFrame) -> DataFrame:
 
 
 def build_dim_game(db: dict[str, DataFrame], csv: DataFrame | None) -> Numbered:
+    """dim_game: one row per game id, database rows first, keyed in text order."""
     members = pick_game_members(game_candidates(db, csv))
     return _numbered_dim(members, "dim_game", ["game_id"])
 
 
 def team_members(df: DataFrame, team: str, score: str) -> DataFrame:
+    """Canonical (team, score) pairs of two columns."""
     return df.select(canonical(team).alias("team"), F.col(score).cast("double").alias("score"))
 
 
@@ -258,6 +260,7 @@ def highest_quarter(db: dict[str, DataFrame] | None, csv: DataFrame | None) -> i
 
 
 def build_dim_position(db: dict[str, DataFrame] | None, csv: DataFrame | None, *, repaired: bool = False) -> Numbered:
+    """dim_position: distinct (side of field, yard line) of both sources."""
     parts = []
     if db is not None:
         p = db["plays"]
@@ -279,6 +282,7 @@ def build_dim_position(db: dict[str, DataFrame] | None, csv: DataFrame | None, *
 
 
 def build_dim_goal(db: dict[str, DataFrame] | None, csv: DataFrame | None, *, repaired: bool = False) -> Numbered:
+    """dim_goal: distinct (yards to go, down) of both sources."""
     parts = []
     if db is not None:
         p = db["plays"]
@@ -345,6 +349,7 @@ class Star:
 
 
 def build_dimensions(sources: Sources, *, repaired: bool = False) -> dict[str, Numbered]:
+    """All six dimensions, built concurrently."""
     db, csv = sources.db, sources.csv_plays
     spark = db["plays"].sparkSession
     return run_all({
@@ -358,6 +363,7 @@ def build_dimensions(sources: Sources, *, repaired: bool = False) -> dict[str, N
 
 
 def staged_plays(sources: Sources, *, repaired: bool = False) -> DataFrame:
+    """Both sources in the fact staging shape."""
     csv = sources.csv_plays
     return staged_union(
         stage_db(sources.db, repaired=repaired),
@@ -383,72 +389,87 @@ def source_rows(sources: Sources) -> int:
 
 
 def stage_csv_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The play file of ``folder`` in the staging shape."""
     return stage_csv(read_sources(spark, folder).csv_plays)
 
 
 def stage_db_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The database plays of ``folder`` in the staging shape."""
     return stage_db(read_sources(spark, folder, with_csv=False).db)
 
 
 def staged_plays_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Both staged sources of ``folder``, tagged by source."""
     return staged_plays(read_sources(spark, folder))
 
 
 def games_with_season_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Database games of ``folder`` with their season year."""
     return games_with_season(read_sources(spark, folder, with_csv=False).db)
 
 
 def dim_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Game dimension from ``folder``."""
     s = read_sources(spark, folder)
     return build_dim_game(s.db, s.csv_plays).df
 
 
 def dim_offense(spark: SparkSession, folder: str) -> DataFrame:
+    """Offense dimension from ``folder`` (file members only)."""
     s = read_sources(spark, folder)
     return build_dim_team("dim_offense", s.db, s.csv_plays).df
 
 
 def dim_defense(spark: SparkSession, folder: str) -> DataFrame:
+    """Defense dimension from ``folder`` (file members only)."""
     s = read_sources(spark, folder)
     return build_dim_team("dim_defense", s.db, s.csv_plays).df
 
 
 def dim_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Field position dimension from ``folder``."""
     s = read_sources(spark, folder)
     return build_dim_position(s.db, s.csv_plays).df
 
 
 def dim_goal(spark: SparkSession, folder: str) -> DataFrame:
+    """Down and distance dimension from ``folder``."""
     s = read_sources(spark, folder)
     return build_dim_goal(s.db, s.csv_plays).df
 
 
 def dim_offense_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Offense dimension with both sources, canonical, no nulls."""
     s = read_sources(spark, folder)
     return build_dim_team("dim_offense", s.db, s.csv_plays, repaired=True).df
 
 
 def dim_defense_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Defense dimension with both sources, canonical, no nulls."""
     s = read_sources(spark, folder)
     return build_dim_team("dim_defense", s.db, s.csv_plays, repaired=True).df
 
 
 def dim_time_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Time grid up to the highest quarter seen."""
     s = read_sources(spark, folder)
     return build_dim_time(spark, highest_quarter(s.db, s.csv_plays)).df
 
 
 def dim_position_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Field position dimension, canonical and untruncated."""
     s = read_sources(spark, folder)
     return build_dim_position(s.db, s.csv_plays, repaired=True).df
 
 
 def dim_goal_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """Down and distance dimension, untruncated."""
     s = read_sources(spark, folder)
     return build_dim_goal(s.db, s.csv_plays, repaired=True).df
 
 
 def fact_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The plays fact from ``folder`` under the default rules."""
     return build_star(read_sources(spark, folder)).df("fact_plays")
 
 
@@ -461,4 +482,5 @@ def fact_plays_repaired(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_without_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The plays fact from the database of ``folder`` alone."""
     return build_star(read_sources(spark, folder, with_csv=False)).df("fact_plays")

@@ -6,6 +6,7 @@ Tables are registered under their source names (``db_*``, ``csv_plays``).
 
 
 def canon(x: str) -> str:
+    """SQL text for the canonical form of a column."""
     return f"upper(trim({x}, ' '))"
 
 

@@ -14,6 +14,7 @@ from yardline.plans.schema import DB_TABLES, NORMALIZED
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
