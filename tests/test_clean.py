@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.conftest import assert_same
 from yardline.plans import clean, clean_sql
 

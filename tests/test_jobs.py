@@ -1,10 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same, rows_of
-from yardline.plans import clean_sql, jobs, star, star_sql
+from tests.conftest import rows_of
+from yardline.plans import clean_sql, jobs, star
 from yardline.plans.schema import STAR_ORDER
-from yardline.sources.tables import Sources, read_sources, read_table
+from yardline.sources.tables import read_sources, read_table
 from yardline.sources.targets import FolderTarget
 from yardline.workspace import new_folder
 

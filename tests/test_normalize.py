@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from tests.conftest import assert_same, rows_of
 from yardline.plans import normalize, normalize_sql
 from yardline.sources.tables import read_table

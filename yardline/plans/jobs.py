@@ -21,7 +21,7 @@ from yardline.plans import star as star_plans
 from yardline.plans.checks import star_findings
 from yardline.plans.clean import split_and_write
 from yardline.plans.normalize import constraint_findings, game_conflicts, normalize_flat
-from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER, STAR, STAR_ORDER
+from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED_ORDER, STAR, STAR_ORDER
 from yardline.sources.csv import read_csv, write_csv
 from yardline.sources.tables import Sources, conform, read_sources, read_table
 from yardline.sources.targets import FolderTarget, JdbcTarget
