@@ -321,6 +321,7 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
         numbered = number_rows(new, natural, spec.primary_key, start=first, label=f"{name}-new")
         if numbered.rows:
             target.write(numbered.df.select(*spec.columns), name, mode="append")
+        numbered.df.unpersist()
         merged = target.read(name)
         return Numbered(merged, merged.count())
 
@@ -341,7 +342,9 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     )
     target.write(appended.df, "fact_plays", mode="append")
     _record(target, batch_id, first, last, "committed")
-    return appended.df
+    # A stream calls this once per micro-batch: release the batch's cached
+    # numbering (a later read recomputes it, with the same keys).
+    return appended.df.unpersist()
 
 
 # Whole chains ------------------------------------------------------------------
