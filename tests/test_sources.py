@@ -51,7 +51,7 @@ def test_catalog_target_loads_a_bucketed_fact(spark, small_dir):
     from yardline.sources.targets import CatalogTarget
 
     db_name = f"yl_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE {db_name}")
+    spark.sql(f"CREATE DATABASE {db_name} LOCATION '{new_folder(spark, 't-catalog-db')}'")
     target = CatalogTarget(spark, new_folder(spark, "t-catalog"), database=db_name,
                            buckets={"fact_plays": (4, "game_tk")})
     report = jobs.run_etl(read_sources(spark, small_dir), target)
