@@ -108,11 +108,12 @@ def test_append_recovers_from_a_crash_between_fact_and_commit(spark, small_dir):
     jobs.append_batch(target, batch)
     fact_rows = target.read("fact_plays").count()
     # Simulate losing the commit record after the fact rows were written.
-    log = target.read(jobs.BATCH_LOG)
     lost = FolderTarget(spark, new_folder(spark, "t-crash-copy"))
     for name in STAR_ORDER:
         lost.write(target.read(name), name)
-    lost.write(log, jobs.BATCH_LOG)
+    lost.write(target.read(jobs.BATCH_LOG), jobs.BATCH_LOG)
+    lost.write(target.read(jobs.BATCH_PENDING), jobs.BATCH_PENDING)
+    lost.write(target.read(jobs.BATCH_DONE).where("batch = 'base'"), jobs.BATCH_DONE)
     assert jobs.append_batch(lost, batch).count() == 0
     assert lost.read("fact_plays").count() == fact_rows
 
@@ -124,9 +125,9 @@ def test_append_aborts_a_batch_that_crashed_before_its_fact_rows(spark, small_di
     base = target.read("fact_plays").count()
     batch = read_table(spark, small_dir, "csv_plays")
     # Simulate a crash after logging the batch's rows but before its fact rows.
-    stale = batch.select("row_id", F.lit("stale").alias("batch"), F.lit(base + 1).cast("bigint").alias("first_key"),
-                         F.lit(base + batch.count()).cast("bigint").alias("last_key"))
-    target.write(stale, jobs.BATCH_LOG)
+    target.write(batch.select("row_id", F.lit("stale").alias("batch")), jobs.BATCH_LOG)
+    target.write(spark.createDataFrame([("stale", base + 1, base + batch.count())],
+                                       "batch string, first_key bigint, last_key bigint"), jobs.BATCH_PENDING)
     appended = jobs.append_batch(target, batch)
     assert appended.count() == batch.count()
     assert sorted(r[0] for r in appended.select("fact_plays_tk").collect())[0] == base + 1

@@ -29,6 +29,7 @@ from yardline.workspace import materialize, new_folder
 
 LOAD_LOG = "etl_load_log"
 BATCH_LOG = "batch_rows_loaded"      # (row_id, batch): rows of each batch, written before its fact rows
+BATCH_PENDING = "batch_starts"       # (batch, first_key, last_key): one row per started batch
 BATCH_DONE = "batch_commits"         # (batch, first_key, last_key, state): settled batches
 
 
@@ -260,9 +261,9 @@ def _resolve_pending(target) -> None:
     otherwise nothing of it was kept (abort it, its keys are free again).
     This runs before any new append, so a pending range is never reused
     before it is settled."""
-    if not target.exists(BATCH_LOG):
+    if not target.exists(BATCH_PENDING):
         return
-    pending = target.read(BATCH_LOG).select("batch", "first_key", "last_key").distinct()
+    pending = target.read(BATCH_PENDING)
     if target.exists(BATCH_DONE):
         pending = pending.join(target.read(BATCH_DONE).select("batch"), "batch", "left_anti")
     fact = target.read("fact_plays")
@@ -272,12 +273,15 @@ def _resolve_pending(target) -> None:
         _record(target, r["batch"], r["first_key"], r["last_key"], "committed" if complete else "aborted")
 
 
-def _loaded_row_ids(target) -> DataFrame | None:
-    """Row ids of committed batches."""
+def _loaded_row_ids(target, lo: int, hi: int) -> DataFrame | None:
+    """Row ids between ``lo`` and ``hi`` of committed batches. The range
+    filter reaches the log's scan, so files outside it are skipped by their
+    statistics; the committed-batch list has one row per batch."""
     if not (target.exists(BATCH_LOG) and target.exists(BATCH_DONE)):
         return None
     committed = target.read(BATCH_DONE).where(F.col("state") == "committed").select("batch")
-    return target.read(BATCH_LOG).join(committed, "batch", "left_semi").select("row_id")
+    log = target.read(BATCH_LOG).where(F.col("row_id").between(lo, hi))
+    return log.join(F.broadcast(committed), "batch", "left_semi").select("row_id")
 
 
 def _fact_high_water(target) -> int:
@@ -305,10 +309,13 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     fact rows."""
     spark = batch.sparkSession
     _resolve_pending(target)
-    loaded = _loaded_row_ids(target)
+    batch = materialize(batch.select("row_id", *FLAT_COLUMNS), "batch-in")
+    lo, hi = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    if lo is None:
+        return spark.createDataFrame([], STAR["fact_plays"].schema)
+    loaded = _loaded_row_ids(target, int(lo), int(hi))
     if loaded is not None:
-        batch = batch.join(loaded, "row_id", "left_anti")
-    batch = materialize(batch.select("row_id", *FLAT_COLUMNS), "batch")
+        batch = materialize(batch.join(loaded, "row_id", "left_anti"), "batch")
     if batch.limit(1).count() == 0:
         return spark.createDataFrame([], STAR["fact_plays"].schema)
 
@@ -335,11 +342,9 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     appended = star_plans.number_fact(keyed, start=first, label="fact-append")
     batch_id = uuid.uuid4().hex
     last = first + appended.rows - 1
-    target.write(
-        batch.select("row_id", F.lit(batch_id).alias("batch"), F.lit(first).cast("bigint").alias("first_key"),
-                     F.lit(last).cast("bigint").alias("last_key")),
-        BATCH_LOG, mode="append",
-    )
+    target.write(batch.select("row_id", F.lit(batch_id).alias("batch")).sortWithinPartitions("row_id"), BATCH_LOG, mode="append")
+    start = spark.createDataFrame([(batch_id, first, last)], "batch string, first_key bigint, last_key bigint")
+    target.write(start, BATCH_PENDING, mode="append")
     target.write(appended.df, "fact_plays", mode="append")
     _record(target, batch_id, first, last, "committed")
     # A stream calls this once per micro-batch: release the batch's cached
