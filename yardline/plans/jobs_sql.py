@@ -28,29 +28,16 @@ NORMALIZE_SQL = "\nUNION ALL\n".join(
 )
 
 _DIM_TIME = "SELECT * FROM range(64)"
-_STAR = [("dim_game", DIM_GAME_SQL), ("dim_offense", DIM_OFFENSE_SQL), ("dim_defense", DIM_DEFENSE_SQL),
+STAR_TABLE_SQL = [("dim_game", DIM_GAME_SQL), ("dim_offense", DIM_OFFENSE_SQL), ("dim_defense", DIM_DEFENSE_SQL),
          ("dim_time", _DIM_TIME), ("dim_position", DIM_POSITION_SQL), ("dim_goal", DIM_GOAL_SQL),
          ("fact_plays", FACT_PLAYS_SQL)]
 
+# Each star table's reference SQL, in load order.
 # Rows and key range of each star table (keys are 1..rows).
 BUILD_STAR_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(CASE WHEN count(*) > 0 THEN 1 END AS BIGINT) AS min_key, "
     f"CAST(CASE WHEN count(*) > 0 THEN count(*) END AS BIGINT) AS max_key FROM ({sql}) t{i}"
-    for i, (n, sql) in enumerate(_STAR)
-)
-
-# Load order and rows written per star table.
-RUN_ETL_SQL = "\nUNION ALL\n".join(
-    f"SELECT CAST({i + 1} AS INT) AS load_order, '{n}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql}) t{i}"
-    for i, (n, sql) in enumerate(_STAR)
-)
-
-_SOURCES = [("season", "db_season", 2), ("game", "db_game", 4), ("quarter", "db_quarter", 3), ("offense", "db_offense", 3),
-            ("defense", "db_defense", 3), ("play_type", "db_play_type", 2), ("plays", "db_plays", 11), ("csv_plays", "csv_plays", 17)]
-
-# Rows and columns of each extracted source.
-EXTRACT_SOURCES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS source, CAST(count(*) AS BIGINT) AS rows, CAST({c} AS INT) AS columns FROM {t}" for n, t, c in _SOURCES
+    for i, (n, sql) in enumerate(STAR_TABLE_SQL)
 )
 
 # The play file after a CSV round trip equals the play file.
