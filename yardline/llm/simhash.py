@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardline.llm.components import connected_components
@@ -56,14 +56,14 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row, the fingerprint as a signed long."""
+    """(doc_id, text_key, fingerprint) of every row: a hash of the text, the fingerprint as a signed long."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         values = np.fromiter((text_fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
         return pd.Series(values.view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint("text").alias("fingerprint"))
 
 
 def _neighbour_steps(radius: int) -> list[tuple[int, ...]]:
@@ -134,8 +134,9 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 1024) -
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text_key, fingerprint, component, component_id) for every row of ``docs`` (doc_id, text, ...).
 
+    ``component`` is the same for all rows of a group and for no others;
     ``component_id`` is the smallest doc_id of all rows reachable over links of
     at most ``radius`` differing bits. Null and empty texts share fingerprint
     zero. Rows with a null doc_id belong to their group but never name it (a
@@ -149,8 +150,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = materialize(named.join(groups, "component").select("fingerprint", "component_id"), "simhash-labels")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = materialize(named.join(groups, "component").select("fingerprint", "component", "component_id"), "simhash-labels")
+    return prints.join(labels, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group, with all its columns.
+
+    The row with the smallest doc_id stays; a null doc_id only in a group
+    without others, and of rows repeated whole just one.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, radius)
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("least")
+    kept = groups.groupBy("component").agg(least).select(F.col("least.doc_id").alias("kept_id"), F.col("least.text_key").alias("kept_text"))
+    whole = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    joined = whole.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text")))
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
+    return joined.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
