@@ -23,7 +23,7 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component): every linked node with the least node of its component.
+    """(node, component): every linked node but the least of its component, with that least node.
 
     ``links`` (a, b: long) may repeat links, hold them in either direction and
     link a node to itself. Alternating star contraction: each round writes its

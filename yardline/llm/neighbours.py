@@ -145,7 +145,7 @@ def nearest_by_product(
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if len(shard) and len(block):
             return _search_shard(shard, block, k, relax)
-        return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
+        return pd.DataFrame({"query_id": [], "ids": [], "scores": []}, dtype=object)
 
     found = (
         spread(rows, "shard", shards, "block", blocks).groupBy("shard", "block")
