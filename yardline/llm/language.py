@@ -81,8 +81,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 400, clusters:
     Rows with a null text or lang are not used. A centroid accepts cosines down
     to ``slack`` times the lowest hundredth of its own texts.
     """
-    usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = bounded_sample(usable, "doc_id", "lang", per_language)
+    named = labelled.where("lang is not null").select("doc_id", "text", "lang")
+    sample = bounded_sample(named, "doc_id", "lang", per_language).where("text is not null")
     weigh = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_weights(t).tobytes()), "binary")
     rows = sample.select("doc_id", "lang", weigh("text").alias("weights")).toPandas().sort_values("doc_id", ignore_index=True)
     if rows.empty:

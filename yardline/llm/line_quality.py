@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.samples import bounded_sample, fold
+from yardline.llm.samples import fold, labelled_texts
 from yardline.sources.tables import read_table
 
 UPPER, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
@@ -133,13 +133,12 @@ def fit_line_field(
     return field
 
 
-def train_line_field(labelled: DataFrame, per_class: int = 600) -> LineField | None:
-    """Fit on about ``per_class`` rows of each label in (doc_id, text, quality: 0 or 1).
+def train_line_field(docs: DataFrame, labels: DataFrame, per_class: int = 600) -> LineField | None:
+    """Fit on about ``per_class`` documents of each label in ``labels`` (doc_id, quality: 0 or 1).
 
     Null texts and labels are not used. Without rows of both labels there is no model.
     """
-    usable = labelled.where("text is not null and quality is not null").select("doc_id", "text", "quality")
-    rows = bounded_sample(usable, "doc_id", "quality", per_class).toPandas().sort_values("doc_id")
+    rows = labelled_texts(docs, labels, "quality", per_class).toPandas().sort_values("doc_id")
     if rows["quality"].nunique() < 2:
         return None
     return fit_line_field(rows["text"].tolist(), rows["quality"].to_numpy())
@@ -161,6 +160,5 @@ def score_quality(docs: DataFrame, model: LineField | None, threshold: float = 0
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document; a fifth of them are held out of training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 5) == 0).alias("held_out"))
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = train_line_field(docs.where("not held_out").join(labels, "doc_id"))
-    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    return score_quality(docs, train_line_field(docs, labels)).select("doc_id", "held_out", "score", "predicted")

@@ -42,3 +42,14 @@ def bounded_sample(rows: DataFrame, key: str, strata: str, per_stratum: int) ->
         .where(draw * F.col("_size") < per_stratum)
         .drop("_stratum", "_size")
     )
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """(doc_id, label, text): about ``per_class`` texts of each value of ``label``.
+
+    The sample is drawn from the labels alone, so its size is bounded before it
+    meets the documents, and no text is shuffled. Null labels and texts don't count.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label).distinct()
+    chosen = bounded_sample(known, "doc_id", label, per_class)
+    return docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

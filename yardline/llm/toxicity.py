@@ -25,8 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.samples import bounded_sample, fold
+from yardline.llm.samples import fold, labelled_texts
 from yardline.sources.tables import read_table
+from yardline.workspace import materialize
 
 #: Common insults and threats of four languages, as whole words with their weights.
 INSULTS = (
@@ -153,14 +154,15 @@ def _learn_stems(sample: DataFrame, evidence: float, least_share: float) -> dict
     return {s: 1.0 for s in longest if not any(s[:n] in heads for n in range(3, len(s.rstrip("*"))))}
 
 
-def train_toxicity(labelled: DataFrame, per_class: int = 2000, evidence: float = 12.0, least_share: float = 0.03) -> ToxicityModel:
-    """Fit on about ``per_class`` rows of each label in (doc_id, text, toxic: 0 or 1).
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, per_class: int = 2000, evidence: float = 12.0, least_share: float = 0.03
+) -> ToxicityModel:
+    """Fit on about ``per_class`` documents of each label in ``labels`` (doc_id, toxic: 0 or 1).
 
     Null texts and labels are not used. Without rows of both labels the word
     lists and the default curve stand alone.
     """
-    usable = labelled.where("text is not null and toxic is not null").select("doc_id", "text", "toxic")
-    sample = bounded_sample(usable, "doc_id", "toxic", per_class)
+    sample = materialize(labelled_texts(docs, labels, "toxic", per_class), "toxicity-sample")
     model = ToxicityModel({word: 1.0 for word in [*INSULTS, *THREATS]} | _learn_stems(sample, evidence, least_share))
     weigh = F.pandas_udf(lambda texts: texts.map(model.evidence), "double")
     rows = sample.select("toxic", weigh("text").alias("evidence")).toPandas()
@@ -194,6 +196,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document; a third of them are held out of training."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 3) == 1).alias("held_out"))
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = train_toxicity(docs.where("not held_out").join(labels, "doc_id"))
-    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 3) != 1)
+    return score_toxicity(docs, train_toxicity(docs, labels)).select("doc_id", "held_out", "score", "predicted")
