@@ -50,10 +50,12 @@ def test_pieces_round_trip(odd_documents, tokenizer):
 
 
 def test_few_sequences_over_many_tasks(spark):
-    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('a b ', int(id * 7919 % 500)) as text").repartition(9)
-    packed = pack_documents(docs, tokenizer_folder(), fan_in=3, window_tokens=150_000)
+    docs = spark.range(4000).selectExpr("id as doc_id", "repeat('a b ', int(id * 7919 % 500)) as text").repartition(3)
+    packed = pack_documents(docs, tokenizer_folder(), fan_in=2)
     tokens, sequences = packed.selectExpr("sum(filled)", "count(*)").first()
-    assert sequences <= 1.02 * tokens / 1024 + 1
+    sizes = [r.length for r in packed.selectExpr("inline(pieces)").collect()]
+    assert sum(sizes) == tokens
+    assert sequences <= 1.015 * len(best_fit(np.array(sizes), 1024))  # against packing all pieces in one place
     assert packed.select("sequence_id").distinct().count() == sequences
     assert packed.selectExpr("inline(pieces)").select("doc_id").distinct().count() == 4000
 

@@ -85,6 +85,11 @@ def _pack(items: pa.ListArray, capacity: int, nearly_full: int, keep_per_fill: i
     )
 
 
+def _single(pieces: pa.StructArray) -> pa.ListArray:
+    """Every piece as an item of its own."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1), pa.int32()), pieces)
+
+
 def _cut(doc_id: int | None, ids: np.ndarray, capacity: int, keep_ids: bool) -> Iterator[dict]:
     """A document's pieces: the first holds the remainder, all others are full sequences."""
     start, end = 0, len(ids) % capacity or capacity
@@ -113,7 +118,7 @@ def pack_documents(
     empty one: a document of the end-of-text id alone. Null and repeated
     doc_ids are packed like others; other columns are ignored; no documents
     give no sequences. A task packs about ``window_tokens`` tokens at a time
-    and takes what is underfull into its next window.
+    and packs the pieces of underfull sequences anew in its next window.
     """
     almost = int(capacity * nearly_full)
 
@@ -125,15 +130,14 @@ def pack_documents(
 
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal waiting, left, tokens
-            pieces = pa.array(waiting, PIECE)
-            items = pa.ListArray.from_arrays(pa.array(np.arange(len(pieces) + 1), pa.int32()), pieces)
+            items = _single(pa.array(waiting, PIECE))
             if left is not None and len(left):
                 items = pa.concat_arrays([left, items])
             waiting, left, tokens = [], None, 0
             if len(items):
                 packed = _pack(items, capacity, almost, fan_in, packer)
                 if not last:
-                    left = packed.filter(pa.compute.invert(packed["done"]))["pieces"]
+                    left = _single(packed.filter(pa.compute.invert(packed["done"]))["pieces"].flatten())
                     packed = packed.filter(packed["done"])
                 for at in range(0, packed.num_rows, 2_000):
                     yield packed.slice(at, 2_000)
