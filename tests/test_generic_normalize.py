@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from yardline.operators.keys import first_seen_ids, number_rows
-from yardline.operators.lookup import null_safe_on, sized
+from yardline.operators.lookup import null_safe_on
 from yardline.operators.validate import row_differences
 
 
@@ -24,9 +24,9 @@ def test_second_schema_round_trips(spark):
     )
     regions = first_seen_ids(flat, ["r_name"], "row_id", "region_id")
     nations = first_seen_ids(flat, ["n_name", "r_name"], "row_id", "nation_id")
-    nations_fk = nations.df.join(sized(regions.df, regions.rows), "r_name").select("nation_id", "n_name", "region_id")
+    nations_fk = nations.df.join(regions.df, "r_name").select("nation_id", "n_name", "region_id")
     lookup = nations.df.select("nation_id", F.col("n_name").alias("_n"), F.col("r_name").alias("_r"))
-    customers = flat.join(sized(lookup, nations.rows), null_safe_on(flat, lookup, [("n_name", "_n"), ("r_name", "_r")]), "left")
+    customers = flat.join(lookup, null_safe_on(flat, lookup, [("n_name", "_n"), ("r_name", "_r")]), "left")
     customers = number_rows(customers.select("row_id", "c_name", "c_acctbal", "nation_id"), ["row_id"], "customer_id").df
 
     rebuilt = (

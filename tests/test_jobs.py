@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
-from yardline.plans import clean_sql, jobs, star
+from yardline.plans import clean_sql, jobs, normalize, star
 from yardline.plans.schema import STAR_ORDER
+from yardline.sources.csv import read_csv, write_csv
 from yardline.sources.tables import read_sources, read_table
 from yardline.sources.targets import FolderTarget
 from yardline.workspace import new_folder
@@ -17,7 +18,7 @@ def test_normalize_job_reports_and_writes(spark, sf_dir):
     assert sizes["plays"] == flat.count()
     for name, n in sizes.items():
         assert target.read(name).count() == n
-    assert result.conflicts.count() >= 0
+    assert rows_of(target.read(jobs.GAME_CONFLICTS)) == rows_of(normalize.game_conflicts(flat))
 
 
 def test_build_star_report_keys_are_gap_free(spark, sf_dir):
@@ -135,3 +136,44 @@ def test_append_aborts_a_batch_that_crashed_before_its_fact_rows(spark, small_di
     assert states["stale"] == "aborted"
     assert jobs.append_batch(target, batch).count() == 0
     assert target.read("fact_plays").count() == base + batch.count()
+
+
+def test_partly_written_batch_is_refused(spark, small_dir):
+    target = FolderTarget(spark, new_folder(spark, "t-partial"))
+    jobs.build_and_write_star(read_sources(spark, small_dir, with_csv=False), target)
+    base = target.read("fact_plays").count()
+    batch = read_table(spark, small_dir, "csv_plays")
+    # Made up: the batch's row ids and key range are logged, but only 10 of its fact rows arrived.
+    target.write(batch.select("row_id", F.lit("torn").alias("batch")), jobs.BATCH_LOG)
+    target.write(spark.createDataFrame([("torn", base + 1, base + batch.count())],
+                                       "batch string, first_key bigint, last_key bigint"), jobs.BATCH_PENDING)
+    torn = target.read("fact_plays").limit(10).withColumn("fact_plays_tk", F.monotonically_increasing_id() + base + 1)
+    target.write(torn, "fact_plays")
+    with pytest.raises(jobs.LoadRefused, match="partly written"):
+        jobs.append_batch(target, batch)
+    assert target.read("fact_plays").count() == base + 10
+
+
+def test_resume_is_refused_after_appended_batches(spark, small_dir):
+    sources = read_sources(spark, small_dir, with_csv=False)
+    target = FolderTarget(spark, new_folder(spark, "t-resume-late"))
+    jobs.run_etl(sources, target)
+    batch = read_table(spark, small_dir, "csv_plays")
+    jobs.append_batch(target, batch)
+    rows = target.read("fact_plays").count()
+    with pytest.raises(jobs.LoadRefused):
+        jobs.resume_etl(sources, target)
+    assert target.read("fact_plays").count() == rows
+    assert jobs.append_batch(target, batch).count() == 0
+
+
+def test_csv_keeps_newlines_and_refuses_swapped_headers(spark):
+    # Made-up values with quoted newlines, quotes and commas.
+    schema = "row_id bigint, home_team string, away_team string"
+    plays = spark.createDataFrame([(1, "A\nB", 'say "x", y'), (2, "", None), (3, " C ", "\n")], schema)
+    path = new_folder(spark, "t-csv")
+    write_csv(plays, path)
+    assert rows_of(read_csv(spark, path, plays.schema)) == rows_of(plays)
+    swapped = plays.select("row_id", "away_team", "home_team").schema
+    with pytest.raises(Exception, match="header"):
+        read_csv(spark, path, swapped).collect()

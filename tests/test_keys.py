@@ -13,7 +13,7 @@ def _skewed(spark, n=20000):
 
 def test_distributed_path_equals_single_task_path(spark):
     df = _skewed(spark)
-    a = number_rows(df, ["g", "row_id"], "k", single_task_rows=0)
+    a = number_rows(df, ["g", "row_id"], "k")
     b = number_rows(df.repartition(5), ["g", "row_id"], "k")
     assert a.rows == b.rows == 20000
     assert sorted(a.df.collect()) == sorted(b.df.collect())
@@ -23,9 +23,9 @@ def test_distributed_path_equals_single_task_path(spark):
 
 def test_start_offset_and_empty_input(spark):
     df = spark.range(10).withColumnRenamed("id", "x")
-    out = number_rows(df, ["x"], "k", start=101, single_task_rows=0)
+    out = number_rows(df, ["x"], "k", start=101)
     assert [r.k for r in out.df.orderBy("x").collect()] == list(range(101, 111))
-    empty = number_rows(df.where("x < 0"), ["x"], "k", single_task_rows=0)
+    empty = number_rows(df.where("x < 0"), ["x"], "k")
     assert empty.rows == 0 and empty.df.count() == 0 and empty.df.columns == ["k", "x"]
 
 
@@ -34,11 +34,3 @@ def test_first_seen_ids_number_by_first_row(spark):
     df = spark.createDataFrame([(3, "a"), (1, "b"), (2, None), (4, "b"), (5, "a")], "row_id bigint, v string")
     out = first_seen_ids(df, ["v"], "row_id")
     assert sorted((r.id, r.v) for r in out.df.collect()) == [(1, "b"), (2, None), (3, "a")]
-
-
-def test_known_large_input_skips_the_count(spark):
-    df = _skewed(spark, 5000)
-    out = number_rows(df, ["g", "row_id"], "k", single_task_rows=10, rows_hint=5000)
-    assert out.rows == 5000
-    ref = number_rows(df, ["g", "row_id"], "k")
-    assert sorted(out.df.collect()) == sorted(ref.df.collect())

@@ -3,10 +3,8 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. At
 warehouse scale that task is the whole job. Instead:
 
-0. materialize the input once (its exact row count then comes from file
-   metadata); an input of at most ``SINGLE_TASK_ROWS`` rows is numbered by
-   one sorted task, which is cheaper than a range shuffle at that size;
-1. otherwise range-partition on the sort key and sort inside each partition;
+1. range-partition on the sort key and sort inside each partition; adaptive
+   execution joins neighbouring small ranges, so small inputs take few tasks;
 2. tag each row with ``monotonically_increasing_id()``, whose upper bits are
    the partition index and lower 33 bits the position inside the partition;
 3. materialize, because range bounds come from sampling and could change if
@@ -14,6 +12,8 @@ warehouse scale that task is the whole job. Instead:
 4. count rows per partition (one row per partition, a bounded table), turn
    the counts into running offsets, and add them to the local positions.
 
+The plan is the same for every input size.
+
 Skew is harmless as long as the sort key ends in a unique column: the range
 partitioner then splits one heavy value across several partitions. A unique
 sort key also makes the numbering deterministic, so a recomputation after a
@@ -34,13 +34,6 @@ _PART = "_yl_part"
 _OFFSET = "_yl_offset"
 _LOCAL_BITS = 33
 
-# Inputs up to this many rows are numbered by a single sorted task: the
-# count is exact (checked after materializing), so the task is bounded.
-SINGLE_TASK_ROWS = 1_000_000
-
-# Target rows per range partition when the data decides the partition count.
-ROWS_PER_RANGE = 2_000_000
-
 
 @dataclass(frozen=True)
 class Numbered:
@@ -65,38 +58,19 @@ def number_rows(
     partitions: int | None = None,
     start: int = 1,
     label: str = "keys",
-    single_task_rows: int | None = None,
-    rows_hint: int | None = None,
 ) -> Numbered:
     """Add ``key`` = start, start+1, ... in ``order`` (ascending, nulls first
     for plain column names). Ties get distinct, arbitrary consecutive keys.
 
     The result is materialized in shared storage; its row count comes back
-    with it so callers can size later joins without counting again. A caller
-    that already knows the input is large passes ``rows_hint`` and skips the
-    materialize-and-count of the input.
+    with it. ``partitions`` fixes the number of ranges; by default the session's
+    shuffle partitions and adaptive execution decide.
     """
-    spark = df.sparkSession
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     sort = _sort_exprs(order)
     columns = df.columns
-    if rows_hint is not None and rows_hint > limit:
-        source, rows = df, rows_hint
-    else:
-        source = materialize(df, f"{label}-in")
-        rows = source.count()
-        if rows <= limit:
-            w = Window.orderBy(*sort)
-            numbered = source.select((F.row_number().over(w) + F.lit(start - 1)).cast("bigint").alias(key), *columns)
-            # Kept for reuse; if cached blocks are lost, the numbering is
-            # recomputed from the materialized input and comes out the same
-            # whenever the sort key is unique (as for every caller here).
-            return Numbered(numbered.persist(), rows)
-    n = partitions or max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_RANGE)
-    )
+    ranges = [partitions, *sort] if partitions else sort
     ranged = (
-        source.repartitionByRange(n, *sort)
+        df.repartitionByRange(*ranges)
         .sortWithinPartitions(*sort)
         .withColumn(_POS, F.monotonically_increasing_id())
     )
@@ -111,9 +85,7 @@ def number_rows(
         (F.col(_OFFSET) + local + F.lit(start)).cast("bigint").alias(key),
         *columns,
     )
-    if rows_hint is not None and source is df:
-        rows = staged.count()
-    return Numbered(numbered, rows)
+    return Numbered(numbered, staged.count())
 
 
 def first_seen_ids(
@@ -131,10 +103,3 @@ def first_seen_ids(
     firsts = df.groupBy(*members).agg(F.min(order_col).alias("_yl_first"))
     out = number_rows(firsts, ["_yl_first"], key, label=label)
     return Numbered(out.df.select(key, *members), out.rows)
-
-
-def window_number(df: DataFrame, order: list[Column | str], key: str) -> DataFrame:
-    """Single-partition ``row_number`` for inputs with a fixed, small size
-    (a handful of rows known in advance). Never use it on data-sized input."""
-    w = Window.orderBy(*_sort_exprs(order))
-    return df.select(F.row_number().over(w).cast("bigint").alias(key), *df.columns)

@@ -1,35 +1,12 @@
-"""Lookup joins whose broadcast side has a proven size.
+"""Join conditions for lookups.
 
-A side is broadcast only when its exact row count is known (from the step
-that built it, or from a bounded count) and under the limit; otherwise the
-join is left to Spark, where adaptive execution can still pick a broadcast
-from measured sizes or split skewed partitions.
+Lookups leave the join strategy to Spark: it broadcasts a side whose measured
+size allows it and splits skewed partitions of larger joins at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Rows of a lookup table that may be shipped to every executor. Lookup rows
-# here are a key plus a few short columns, so this stays in the tens of MB.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_count(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> int | None:
-    """Exact row count if it is at most ``limit``, else None (stops early)."""
-    n = df.limit(limit + 1).count()
-    return n if n <= limit else None
-
-
-def sized(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when ``rows`` is known and within ``limit``."""
-    return F.broadcast(df) if rows is not None and rows <= limit else df
-
-
-def checked(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it under ``limit``."""
-    return sized(df, bounded_count(df, limit), limit)
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:

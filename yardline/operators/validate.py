@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardline.operators.lookup import sized
-
 
 def unique_violations(df: DataFrame, table: str, column: str, *, primary: bool) -> DataFrame:
     """Repeated values of ``column`` (and, for a primary key, nulls), one row
@@ -37,13 +35,12 @@ def dangling_references(
     parent_key: str,
     *,
     child_key: str = "id",
-    parent_rows: int | None = None,
 ) -> DataFrame:
     """Child rows whose non-null ``fk`` equals no parent key."""
-    keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
+    keys = parent.select(F.col(parent_key).alias("_pk"))
     return (
         child.where(F.col(fk).isNotNull())
-        .join(sized(keys, parent_rows), F.col(fk) == F.col("_pk"), "left_anti")
+        .join(keys, F.col(fk) == F.col("_pk"), "left_anti")
         .select(
             F.lit(child_table).alias("child_table"),
             F.lit(fk).alias("fk_column"),

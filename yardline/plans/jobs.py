@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from yardline.plans import star as star_plans
 from yardline.plans.checks import star_findings
 from yardline.plans.clean import split_and_write
 from yardline.plans.normalize import constraint_findings, game_conflicts, normalize_flat
-from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED_ORDER, STAR, STAR_ORDER
+from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER, STAR, STAR_ORDER
 from yardline.sources.csv import read_csv, write_csv
 from yardline.sources.tables import Sources, conform, read_sources, read_table
 from yardline.sources.targets import FolderTarget, JdbcTarget
 from yardline.workspace import materialize, new_folder
 
+GAME_CONFLICTS = "game_conflicts"    # game ids with more than one set of attributes in the last normalized file
 LOAD_LOG = "etl_load_log"
 BATCH_LOG = "batch_rows_loaded"      # (row_id, batch): rows of each batch, written before its fact rows
 BATCH_PENDING = "batch_starts"       # (batch, first_key, last_key): one row per started batch
@@ -59,8 +61,9 @@ def normalize_and_load(flat: DataFrame, target: FolderTarget | JdbcTarget) -> No
     """Normalize flat plays into seven tables and replace the target's copies.
 
     Primary keys, unique columns and every foreign key are checked on the
-    built tables before anything is dropped or written; then tables are
-    written parents first, each replacing its earlier copy."""
+    built tables before anything is dropped or written; then all seven tables
+    are emptied and written anew, parents first. Game ids with conflicting
+    attributes are written beside them as ``game_conflicts``."""
     spark = flat.sparkSession
     built = normalize_flat(flat)
     findings = constraint_findings(built.tables, built.rows)
@@ -68,8 +71,11 @@ def normalize_and_load(flat: DataFrame, target: FolderTarget | JdbcTarget) -> No
     if bad:
         raise LoadRefused(f"normalized tables violate constraints, nothing written: {bad}")
     conflicts = materialize(game_conflicts(flat), "game-conflicts")
+    for name in reversed(NORMALIZED_ORDER):  # empty all seven first, so old and new tables never mix
+        target.write(spark.createDataFrame([], NORMALIZED[name].schema), name, mode="overwrite")
     for name in NORMALIZED_ORDER:
-        target.write(built.tables[name], name, mode="overwrite")
+        target.write(built.tables[name], name, mode="append")
+    target.write(conflicts, GAME_CONFLICTS, mode="overwrite")
     report = spark.createDataFrame([(n, built.rows[n]) for n in NORMALIZED_ORDER], "table_name string, rows bigint")
     return NormalizeResult(report, conflicts)
 
@@ -87,11 +93,15 @@ def read_normalized(target: FolderTarget | JdbcTarget) -> dict[str, DataFrame]:
 # Star --------------------------------------------------------------------------
 
 
-def star_report(built: star_plans.Star) -> DataFrame:
-    """table_name, rows, min_key, max_key (keys are 1..rows by construction)."""
-    spark = built.df("fact_plays").sparkSession
-    rows = [(n, built.rows(n), 1 if built.rows(n) else None, built.rows(n) or None) for n in STAR_ORDER]
-    return spark.createDataFrame(rows, "table_name string, rows bigint, min_key bigint, max_key bigint")
+def star_report(target: FolderTarget | JdbcTarget) -> DataFrame:
+    """table_name, rows, min_key, max_key, as the written tables hold them."""
+    parts = []
+    for name in STAR_ORDER:
+        key = F.col(STAR[name].primary_key)
+        parts.append(target.read(name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.min(key).alias("min_key"), F.max(key).alias("max_key")
+        ))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def build_and_write_star(sources: Sources, target: FolderTarget | JdbcTarget, *, repaired: bool = False) -> DataFrame:
@@ -100,7 +110,7 @@ def build_and_write_star(sources: Sources, target: FolderTarget | JdbcTarget, *,
     built = star_plans.build_star(sources, repaired=repaired)
     for name in STAR_ORDER:
         target.write(built.df(name), name, mode="overwrite")
-    return star_report(built)
+    return star_report(target)
 
 
 def extract_sources(
@@ -192,8 +202,12 @@ def resume_etl(sources: Sources, target: FolderTarget | JdbcTarget) -> DataFrame
     a table present without such a record is partly written and is replaced by
     its full content; a missing table is written. The star is rebuilt from the
     same sources, and its keys are deterministic, so the final tables equal
-    those of one uninterrupted run. A second call reports every table kept."""
+    those of one uninterrupted run. A second call reports every table kept.
+    Once batches have been appended the load is over: rebuilding a table would
+    lose their rows, so the call is refused."""
     spark = sources.db["plays"].sparkSession
+    if target.exists(BATCH_PENDING):
+        raise LoadRefused("batches were appended after this load; resuming it would lose their rows")
     logged = _logged(target)
     current = {n: target.read(n).count() for n in STAR_ORDER if target.exists(n)}
     todo = [n for n in STAR_ORDER if not (n in logged and current.get(n) == logged[n])]
@@ -257,8 +271,9 @@ def _record(target, batch: str, first: int, last: int, state: str) -> None:
 
 def _resolve_pending(target) -> None:
     """Settle every batch whose rows were logged but never committed: if its
-    whole key range is in the fact, its fact append finished (commit it);
-    otherwise nothing of it was kept (abort it, its keys are free again).
+    whole key range is in the fact, its fact append finished (commit it); if
+    none of it is, nothing was kept (abort it, its keys are free again). A
+    partly written range can't be finished or reused: refuse until it is removed.
     This runs before any new append, so a pending range is never reused
     before it is settled."""
     if not target.exists(BATCH_PENDING):
@@ -270,6 +285,11 @@ def _resolve_pending(target) -> None:
     for r in pending.collect():  # one row per unsettled batch, normally none
         present = fact.where(F.col("fact_plays_tk").between(r["first_key"], r["last_key"])).count()
         complete = present == r["last_key"] - r["first_key"] + 1
+        if present and not complete:
+            raise LoadRefused(
+                f"batch {r['batch']} was only partly written: delete the {present} rows of fact_plays with keys "
+                f"{r['first_key']} to {r['last_key']}, then append again"
+            )
         _record(target, r["batch"], r["first_key"], r["last_key"], "committed" if complete else "aborted")
 
 
@@ -328,7 +348,6 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
         numbered = number_rows(new, natural, spec.primary_key, start=first, label=f"{name}-new")
         if numbered.rows:
             target.write(numbered.df.select(*spec.columns), name, mode="append")
-        numbered.df.unpersist()
         merged = target.read(name)
         return Numbered(merged, merged.count())
 
@@ -347,9 +366,7 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     target.write(start, BATCH_PENDING, mode="append")
     target.write(appended.df, "fact_plays", mode="append")
     _record(target, batch_id, first, last, "committed")
-    # A stream calls this once per micro-batch: release the batch's cached
-    # numbering (a later read recomputes it, with the same keys).
-    return appended.df.unpersist()
+    return appended.df
 
 
 # Whole chains ------------------------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, first_seen_ids, number_rows
-from yardline.operators.lookup import null_safe_on, sized
+from yardline.operators.lookup import null_safe_on
 from yardline.operators.validate import dangling_references, row_differences, union_all, unique_violations
 from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER
 from yardline.sources.tables import read_db_folder, read_table
@@ -58,7 +58,7 @@ def game_table(flat: DataFrame, season: Numbered) -> Numbered:
         F.min_by(F.struct("year", "home_team", "away_team"), F.col("row_id")).alias("_f")
     )
     s = season.df
-    games = first.join(sized(s, season.rows), first["_f.year"].eqNullSafe(s["year"]), "left").select(
+    games = first.join(s, first["_f.year"].eqNullSafe(s["year"]), "left").select(
         F.col("game_id").cast("bigint").alias("id"),
         s["id"].alias("season_fk"),
         F.col("_f.home_team").alias("home_team"),
@@ -80,7 +80,6 @@ def plays_table(flat: DataFrame, entities: dict[str, Numbered]) -> Numbered:
     for table, pairs, fk in links:
         member = entities[table].df
         right = member.select(F.col("id").alias(fk), *[F.col(b).alias(f"_{fk}_{b}") for _, b in pairs])
-        right = sized(right, entities[table].rows)
         cond = null_safe_on(out, right, [(a, f"_{fk}_{b}") for a, b in pairs])
         out = out.join(right, cond, "left").drop(*[f"_{fk}_{b}" for _, b in pairs])
     spec = NORMALIZED["plays"]
@@ -146,7 +145,6 @@ def constraint_findings(tables: dict[str, DataFrame], rows: dict[str, int] | Non
         for fk, parent in spec.foreign_keys:
             dangling = dangling_references(
                 tables[name], name, fk, tables[parent], NORMALIZED[parent].primary_key,
-                parent_rows=rows.get(parent),
             )
             frames.append(
                 dangling.groupBy("child_table", "fk_column", "fk_value").agg(F.count(F.lit(1)).alias("n")).select(
@@ -159,38 +157,32 @@ def constraint_findings(tables: dict[str, DataFrame], rows: dict[str, int] | Non
     return union_all(frames)
 
 
+def _flat_sources() -> dict[str, str]:
+    """Where each flat column lives after normalizing, as ``table.column``."""
+    places = {c: f"plays.{c}" for c in FLAT_COLUMNS}
+    for table, (_, renames) in _ENTITIES.items():
+        places |= {flat: f"{table}.{column}" for flat, column in renames.items()}
+    return places | {"game_id": "game.id", "home_team": "game.home_team", "away_team": "game.away_team"}
+
+
+def with_parents(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """A table's rows and those they point at, one struct column per table.
+
+    Follows the declared foreign keys upwards and drops rows with a broken
+    link. Parents are joined to their own parents first, so the rows of a large
+    table pass one join for each of its own keys.
+    """
+    rows = tables[name].select(F.struct(*NORMALIZED[name].columns).alias(name))
+    for column, parent in NORMALIZED[name].foreign_keys:
+        rows = rows.join(with_parents(tables, parent), F.col(f"{name}.{column}") == F.col(f"{parent}.{NORMALIZED[parent].primary_key}"))
+    return rows
+
+
 def rejoin(tables: dict[str, DataFrame]) -> DataFrame:
-    """The 16 flat columns rebuilt from the seven tables with inner joins,
-    plays with a broken link dropped, in play id order."""
-    p, pt, o, d = tables["plays"].alias("p"), tables["play_type"].alias("pt"), tables["offense"].alias("o"), tables["defense"].alias("d")
-    q, g, s = tables["quarter"].alias("q"), tables["game"].alias("g"), tables["season"].alias("s")
-    joined = (
-        p.join(pt, F.col("p.play_type_fk") == F.col("pt.id"))
-        .join(o, F.col("p.offense_fk") == F.col("o.id"))
-        .join(d, F.col("p.defense_fk") == F.col("d.id"))
-        .join(q, F.col("p.quarter_fk") == F.col("q.id"))
-        .join(g, F.col("q.game_id") == F.col("g.id"))
-        .join(s, F.col("g.season_fk") == F.col("s.id"))
-    )
-    return joined.select(
-        F.col("p.id").alias("play_id"),
-        F.col("g.id").alias("game_id"),
-        F.col("q.number").alias("quarter"),
-        F.col("p.down").alias("down"),
-        F.col("p.time_under").alias("time_under"),
-        F.col("p.side_of_field").alias("side_of_field"),
-        F.col("p.yard_line").alias("yard_line"),
-        F.col("p.yards_to_go").alias("yards_to_go"),
-        F.col("pt.name").alias("play_type"),
-        F.col("s.year").alias("year"),
-        F.col("o.team_name").alias("offense_team"),
-        F.col("d.team_name").alias("defense_team"),
-        F.col("o.score").alias("offense_team_score"),
-        F.col("d.score").alias("defense_team_score"),
-        F.col("p.yards_gained").alias("yards_gained"),
-        F.col("g.home_team").alias("home_team"),
-        F.col("g.away_team").alias("away_team"),
-    ).orderBy("play_id")
+    """The 16 flat columns rebuilt from the seven tables, in play id order."""
+    places = _flat_sources()
+    flat = [F.col(places[c]).alias(c) for c in FLAT_COLUMNS]
+    return with_parents(tables, "plays").select(F.col("plays.id").alias("play_id"), *flat).orderBy("play_id")
 
 
 def roundtrip_findings(flat: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -213,9 +205,10 @@ def roundtrip_findings(flat: DataFrame, tables: dict[str, DataFrame]) -> DataFra
         F.when(F.col("column_name") != "*", F.col("expected")).alias("expected"),
         F.when(F.col("column_name") != "*", F.col("actual")).alias("actual"),
     )
-    if rebuilt_cols != FLAT_COLUMNS:
+    given = [c for c in flat.columns if c != "row_id"]
+    if rebuilt_cols != given:
         spark = flat.sparkSession
-        order = spark.createDataFrame([(None, "#order", ",".join(FLAT_COLUMNS), ",".join(rebuilt_cols))],
+        order = spark.createDataFrame([(None, "#order", ",".join(given), ",".join(rebuilt_cols))],
                                       "row_id bigint, column_name string, expected string, actual string")
         findings = findings.unionByName(order)
     return findings

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from yardline.functions.text import canonical, strip_spaces
 from yardline.operators.concurrent import run_all
 from yardline.operators.keys import Numbered, number_rows
-from yardline.operators.lookup import checked, equal_on, sized
+from yardline.operators.lookup import equal_on
 from yardline.plans.schema import STAR
 from yardline.sources.tables import Sources, read_sources
 
@@ -57,7 +57,7 @@ def stage_db(db: dict[str, DataFrame], *, repaired: bool = False) -> DataFrame:
     The small parent tables are pre-joined (quarter with its game) so the
     play table passes through a single chain of lookups."""
     q, g = db["quarter"], db["game"]
-    quarter_game = q.join(checked(g.select(F.col("id").alias("_gid"))), q["game_id"] == F.col("_gid"), "left").select(
+    quarter_game = q.join(g.select(F.col("id").alias("_gid")), q["game_id"] == F.col("_gid"), "left").select(
         F.col("id").alias("_qid"), F.col("number").alias("quarter_number"), F.col("_gid").alias("game_id")
     )
     o = db["offense"].select(F.col("id").alias("_oid"), F.col("team_name").alias("offense_team_name"), F.col("score").alias("offense_score"))
@@ -65,10 +65,10 @@ def stage_db(db: dict[str, DataFrame], *, repaired: bool = False) -> DataFrame:
     pt = db["play_type"].select(F.col("id").alias("_ptid"), F.col("name").alias("play_type"))
     p = db["plays"]
     joined = (
-        p.join(checked(quarter_game), p["quarter_fk"] == F.col("_qid"), "left")
-        .join(checked(o), p["offense_fk"] == F.col("_oid"), "left")
-        .join(checked(d), p["defense_fk"] == F.col("_did"), "left")
-        .join(checked(pt), p["play_type_fk"] == F.col("_ptid"), "left")
+        p.join(quarter_game, p["quarter_fk"] == F.col("_qid"), "left")
+        .join(o, p["offense_fk"] == F.col("_oid"), "left")
+        .join(d, p["defense_fk"] == F.col("_did"), "left")
+        .join(pt, p["play_type_fk"] == F.col("_ptid"), "left")
     )
     out = joined.select(
         p["id"].alias("play_id"),
@@ -160,7 +160,7 @@ def _numbered_dim(members: DataFrame, name: str, order: list[str]) -> Numbered:
 def games_with_season(db: dict[str, DataFrame]) -> DataFrame:
     """Each database game with its season year (null when the link is null or dangling)."""
     g, s = db["game"], db["season"]
-    seasons = checked(s.select(F.col("id").alias("_sid"), F.col("year")))
+    seasons = s.select(F.col("id").alias("_sid"), F.col("year"))
     return g.join(seasons, g["season_fk"] == F.col("_sid"), "left").select(
         g["id"].alias("game_id"), F.col("year").cast("int"), g["home_team"], g["away_team"]
     )
@@ -319,20 +319,19 @@ def look_up_keys(staged: DataFrame, dims: dict[str, Numbered]) -> DataFrame:
     for key, dim, pairs in LOOKUPS:
         d = dims[dim].df
         right = d.select(F.col(STAR[dim].primary_key).alias(key), *[F.col(b).alias(f"_{key}_{b}") for _, b in pairs])
-        right = sized(right, dims[dim].rows)
         out = out.join(right, equal_on(out, right, [(a, f"_{key}_{b}") for a, b in pairs]), "left").drop(
             *[f"_{key}_{b}" for _, b in pairs]
         )
     return out.drop("_game_text")
 
 
-def number_fact(keyed: DataFrame, *, start: int = 1, label: str = "fact_plays", rows_hint: int | None = None) -> Numbered:
+def number_fact(keyed: DataFrame, *, start: int = 1, label: str = "fact_plays") -> Numbered:
     """fact_plays_tk in fact order. The source row identity ends the sort key,
     so ties (identical rows only) never pile into one range partition."""
     cols = ["source", "source_id"] + FACT_KEYS + ["yards_gained", "play_type"]
     out = number_rows(
         keyed.select(*cols), FACT_ORDER + ["source", "source_id"], "fact_plays_tk",
-        start=start, label=label, rows_hint=rows_hint,
+        start=start, label=label,
     )
     return Numbered(out.df.select(*STAR["fact_plays"].columns), out.rows)
 
@@ -375,16 +374,10 @@ def build_star(sources: Sources, *, repaired: bool = False) -> Star:
     """The six dimensions, each computed once, and the fact looked up in them."""
     dims = build_dimensions(sources, repaired=repaired)
     keyed = look_up_keys(staged_plays(sources, repaired=repaired), dims)
-    fact = number_fact(keyed, rows_hint=source_rows(sources))
+    fact = number_fact(keyed)
     return Star({**dims, "fact_plays": fact})
 
 
-def source_rows(sources: Sources) -> int:
-    """Plays in both sources (one fact row each); parquet answers from metadata."""
-    n = sources.db["plays"].count()
-    return n + (sources.csv_plays.count() if sources.csv_plays is not None else 0)
-
-
 # Entry points over a folder of parquet tables ----------------------------------
 
 

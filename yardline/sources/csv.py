@@ -23,6 +23,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    # A file with quoted newlines can't be split, so no file may grow too large for one task.
+    "maxRecordsPerFile": "1000000",
 }
 
 READ_OPTIONS = {
@@ -34,6 +36,7 @@ READ_OPTIONS = {
     "nullValue": _NULL_MARK,
     "emptyValue": "",
     "mode": "FAILFAST",
+    "enforceSchema": "false",  # a header that doesn't name the declared columns in order is an error
 }
 
 
@@ -42,14 +45,14 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     *,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder with a header.
 
     With ``schema`` the declared types are used and no inference pass runs;
     without it types are inferred, which costs one extra scan of the input.
-    ``multiline`` allows newlines inside quoted fields, at the price of not
-    splitting files across tasks.
+    ``multiline`` allows newlines inside quoted fields, at the price of one
+    task per file; turn it off for large files without such newlines.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:

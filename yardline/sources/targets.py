@@ -7,11 +7,27 @@ test and a production database in a deployment without changing.
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: SQL states of a missing table: PostgreSQL, MySQL and H2, Derby.
+MISSING_TABLE_STATES = {"42P01", "42S02", "42X05"}
+
+
+def _sql_states(spark: SparkSession, error: Exception) -> set[str]:
+    """The SQL states that a failed database call and its causes carry."""
+    cause = getattr(error, "_origin", None) or getattr(error, "java_exception", None)
+    states = set()
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            states.add(cause.getSQLState())
+        cause = cause.getCause()
+    return states
+
+
 class FolderTarget:
     """Each table is a parquet folder ``<root>/<name>``."""
 
@@ -79,8 +95,10 @@ class JdbcTarget:
         try:
             self.query(f'SELECT * FROM {name} WHERE 1 = 0').schema
             return True
-        except Exception:  # the driver raises its own SQL error for a missing table
-            return False
+        except Exception as error:
+            if _sql_states(self.spark, error) & MISSING_TABLE_STATES:
+                return False
+            raise
 
     def read(self, name: str, *, key: str | None = None, partitions: int = 1) -> DataFrame:
         """Read a table whole; with ``key`` and ``partitions`` > 1 the read is
