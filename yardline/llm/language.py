@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.samples import bounded_sample, fold
+from yardline.llm.samples import fold, labelled_texts
 from yardline.sources.tables import read_table
 
 FEATURES = 1 << 13
@@ -81,8 +81,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 400, clusters:
     Rows with a null text or lang are not used. A centroid accepts cosines down
     to ``slack`` times the lowest hundredth of its own texts.
     """
-    named = labelled.where("lang is not null").select("doc_id", "text", "lang")
-    sample = bounded_sample(named, "doc_id", "lang", per_language).where("text is not null")
+    sample = labelled_texts(labelled, labelled, "lang", per_language)
     weigh = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_weights(t).tobytes()), "binary")
     rows = sample.select("doc_id", "lang", weigh("text").alias("weights")).toPandas().sort_values("doc_id", ignore_index=True)
     if rows.empty:

@@ -121,8 +121,8 @@ def plan_mix(
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
-    shard_words: int = 100_000_000,
-    block_words: int = 1_000_000,
+    shard_words: int = 5_000_000,
+    block_words: int = 10_000_000,
     least_blocks: int = 1024,
     seed: int = 7,
 ) -> tuple[DataFrame, Mix]:
@@ -164,7 +164,9 @@ def plan_mix(
 
 def in_blocks(rows: DataFrame, sources: DataFrame, place: Column) -> DataFrame:
     """Add each row's source columns and block."""
-    joined = rows.withColumn("_place", place).join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    joined = rows.withColumn("_place", place).join(
+        F.broadcast(sources.withColumnRenamed("source", "_source")), F.col("source").eqNullSafe(F.col("_source"))
+    )
     return joined.withColumn("block", F.pmod("_place", "blocks")).drop("_place", "_source", "blocks")
 
 
@@ -178,7 +180,8 @@ def mix_documents(docs: DataFrame, **options: object) -> DataFrame:
     _, mix = plan_mix(docs, **options)
     whole = docs.select(F.struct("*").alias("doc"), "source", _place().alias("place"))
     placed = in_blocks(whole, mix.sources, F.col("place")).select("doc", "source_no", "block", "place")
-    drawn = placed.join(mix.draws, ["source_no", "block"])
+    # At most 2 * (sources * least_blocks + words / block_words) short rows, so texts needn't move to meet them.
+    drawn = placed.join(F.broadcast(mix.draws), ["source_no", "block"])
     return (
         drawn.repartition(mix.shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64("place", "position"))

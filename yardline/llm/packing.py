@@ -108,7 +108,7 @@ def pack_documents(
     nearly_full: float = 0.99,
     fan_in: int = 8,
     keep_ids: bool = False,
-    window_tokens: int = 8_000_000,
+    window_tokens: int = 1_000_000,
 ) -> DataFrame:
     """(sequence_id, filled, pieces) for all rows of ``docs`` (doc_id, text, ...).
 
@@ -139,11 +139,12 @@ def pack_documents(
                 if not last:
                     left = _single(packed.filter(pa.compute.invert(packed["done"]))["pieces"].flatten())
                     packed = packed.filter(packed["done"])
-                for at in range(0, packed.num_rows, 2_000):
-                    yield packed.slice(at, 2_000)
+                for at in range(0, packed.num_rows, 500):
+                    yield packed.slice(at, 500)
 
         for batch in batches:
-            for doc_id, text, task in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i in range(batch.num_rows):
+                doc_id, text, task = (column[i].as_py() for column in batch.columns)
                 ids = np.array([*encode(text or ""), END_OF_TEXT], dtype="<u4")
                 waiting.extend(_cut(doc_id, ids, capacity, keep_ids))
                 tokens, packer = tokens + len(ids), task

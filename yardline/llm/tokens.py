@@ -31,12 +31,16 @@ def byte_bpe_encoder(folder: str) -> Callable[[str], list[int]]:
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    exact.encode_special_tokens = True
+
+    @lru_cache(maxsize=1)
+    def exact() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(text: str) -> list[int]:
         if _has_long_space_run(text):
-            return exact.encode(text, add_special_tokens=False).ids
+            return exact().encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
     return encode
