@@ -183,7 +183,7 @@ def mix_documents(docs: DataFrame, **options: object) -> DataFrame:
     # At most 2 * (sources * least_blocks + words / block_words) short rows, so texts needn't move to meet them.
     drawn = placed.join(F.broadcast(mix.draws), ["source_no", "block"])
     return (
-        drawn.repartition(mix.shards, "shard")
+        drawn.repartitionById(mix.shards, "shard")
         .sortWithinPartitions("shard", F.xxhash64("place", "position"))
         .select("doc.*")
     )
