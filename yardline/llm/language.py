@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +106,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     Null texts and texts without a letter are ``und`` with score 0 and rejected.
     """
-    predict = F.pandas_udf(lambda texts: model.predict(texts.tolist()), "lang_pred string, score double, rejected boolean")
+
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        # A few texts at a time, so that a batch never stands in memory as Python strings.
+        parts = [model.predict(texts.slice(at, 256).to_pylist()) for at in range(0, len(texts), 256)]
+        fields = pa.schema({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
+        found = pd.concat(parts) if parts else model.predict([])
+        return pa.RecordBatch.from_pandas(found, fields, preserve_index=False).to_struct_array()
+
     return docs.withColumn("language", predict(text))
 
 

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from itertools import islice, product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,10 +57,10 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, text_key, fingerprint) of every row: a hash of the text, the fingerprint as a signed long."""
 
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        values = np.fromiter((text_fingerprint(t, shingle_words) for t in texts), dtype=np.uint64, count=len(texts))
-        return pd.Series(values.view(np.int64))
+    @F.arrow_udf("long")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        prints = (text_fingerprint(t.as_py(), shingle_words) for t in texts)
+        return pa.array(np.fromiter(prints, dtype=np.uint64, count=len(texts)).view(np.int64))
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint("text").alias("fingerprint"))
 
