@@ -49,7 +49,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token sequences of at most 1024 ids, with the documents each holds in order."""
-    packed = pack_documents(docs, tokenizer_folder(), keep_ids=True)
+    packed = pack_documents(docs, tokenizer_folder(), keep_ids=True, spread=False)  # mixing has shuffled them
     return packed.select(
         "sequence_id", F.col("filled").alias("n_tokens"), F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"), F.flatten("pieces.ids").alias("input_ids"),

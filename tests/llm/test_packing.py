@@ -60,5 +60,13 @@ def test_few_sequences_over_many_tasks(spark):
     assert packed.selectExpr("inline(pieces)").select("doc_id").distinct().count() == 4000
 
 
+def test_like_documents_lying_together_are_packed_with_others(spark):
+    docs = spark.range(0, 4167, 1, 1).selectExpr("id as doc_id", "repeat(' a', if(id < 1667, 599, 399)) as text")
+    packed = pack_documents(docs, tokenizer_folder(), window_tokens=200_000)
+    sizes = [r.length for r in packed.selectExpr("inline(pieces)").collect()]
+    assert sorted(set(sizes)) == [400, 600] and len(sizes) == 4167
+    assert packed.count() <= 1.01 * len(best_fit(np.array(sizes), 1024))
+
+
 def test_no_documents(odd_documents):
     assert pack_documents(odd_documents.limit(0), tokenizer_folder()).count() == 0
