@@ -48,6 +48,16 @@ def test_boilerplate_is_relative_to_the_site(documents):
     assert cleaned[205].text == "exactly the same page\nagain" and cleaned[205].dropped_lines == 0
 
 
+def test_repeated_notices_count_as_often_as_they_stand(documents):
+    notice = "\n".join(" ".join(f"notice{line}n{k}" for k in range(30)) for line in range(3))
+    stories = [(i, " ".join(f"w{i}x{k}" for k in range(80))) for i in range(60)]
+    docs = documents(*stories, *((100 + i, notice) for i in range(30)))
+    cleaned = {r.doc_id: r.dropped_lines for r in drop_boilerplate(docs, merge_copies=False).collect()}
+    assert cleaned == {i: 0 for i in range(60)} | {100 + i: 3 for i in range(30)}
+    kept = {r.doc_id: r.kept for r in judge_documents(docs).collect()}
+    assert kept == {i: True for i in range(60)} | {100 + i: False for i in range(30)}
+
+
 def test_odd_rows_and_clashing_columns(spark, odd_documents):
     clashing = odd_documents.selectExpr("*", "1 as host", "2 as keys", "3 as common", "4 as lines", "5 as dropped_lines")
     cleaned = drop_boilerplate(clashing)

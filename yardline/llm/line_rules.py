@@ -54,12 +54,12 @@ def measure(docs: DataFrame) -> DataFrame:
     lines = F.filter(text_lines("text"), has_word)
     return (
         docs.select(
-            "doc_id", F.col("source").alias("host"), F.xxhash64("text").alias("page"), text.alias("text"),
+            "doc_id", F.col("source").alias("host"), text.alias("text"),
             text_words(text).alias("words"), lines.alias("lines"),
             line_keys("text").alias("keys"),
         )
         .select(
-            "doc_id", "host", "page", F.size("words").alias("n_words"),
+            "doc_id", "host", F.size("words").alias("n_words"),
             F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"),
             F.length(F.array_join("words", "")).alias("word_chars"),
             (F.length("text") - F.length(replace_each(F.col("text"), SYMBOLS))).alias("n_symbols"),
@@ -85,15 +85,15 @@ def judge_documents(
 ) -> DataFrame:
     """One verdict per row of ``docs`` (doc_id, text, source, ...).
 
-    Lines found in more than ``ratio`` of the distinct documents of a host, and
-    in ``least_documents`` or more, are taken away; a document keeping less
-    than ``least_left`` of its characters is depleted. Equal texts of a host
-    count as one document. Null texts have no words and fail the base rules;
+    Lines found in more than ``ratio`` of the documents of a host, and in
+    ``least_documents`` or more, are taken away; a document keeping less than
+    ``least_left`` of its characters is depleted. Every row counts, equal texts
+    too. Null texts have no words and fail the base rules;
     null sources form a host of their own; null and repeated doc_ids are judged
     row by row; other columns are ignored.
     """
     measured = materialize(measure(docs), "line-rules")
-    common = materialize(common_lines(measured.select("host", "page", "keys"), least_documents, ratio), "common-lines")
+    common = materialize(common_lines(measured.select("host", "keys"), least_documents, ratio), "common-lines")
     joined = measured.join(common.withColumnRenamed("host", "line_host"), F.col("host").eqNullSafe(F.col("line_host")), "left")
     total = F.aggregate("lengths", F.lit(0), lambda a, b: a + b)
     left = F.aggregate(

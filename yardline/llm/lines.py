@@ -27,14 +27,11 @@ def has_word(line: Column) -> Column:
 def common_lines(pages: DataFrame, least_pages: int, ratio: float) -> DataFrame:
     """(host, common): the keys of lines on more than ``ratio`` of a host's pages.
 
-    ``pages`` holds (host, page, keys): a hash of the whole text and the keys of
-    its lines. Equal texts of a host count as one page, so exact copies don't
-    turn each other into boilerplate. A line must also be on ``least_pages``
-    pages or more. At most (mean lines per page) / ``ratio`` lines of a host can
+    ``pages`` holds (host, keys), the keys of a page's lines; every row counts as
+    a page. A line must also be on ``least_pages`` pages or more. At most (mean lines per page) / ``ratio`` lines of a host can
     qualify, so a host's list stays short however many pages it has.
     """
-    distinct = pages.groupBy("host", "page").agg(F.first("keys").alias("keys"))
-    keyed = distinct.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("keys"))).alias("key"))
+    keyed = pages.select("host", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("keys"))).alias("key"))
     counts = materialize(
         keyed.groupBy("host", "key").agg(F.count("*").alias("pages"))
         .where(F.col("key").isNull() | (F.col("pages") >= least_pages)),
