@@ -13,12 +13,11 @@ from yardline.llm.tokens import byte_bpe_encoder, tokenizer_folder
 @pytest.fixture(scope="module")
 def tokenizer():
     plain = Tokenizer.from_file(f"{tokenizer_folder()}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
     return lambda text: plain.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize(
-    "text", ["", "It's 12 o'clock", "a b c\x85d\x1ce", "漢字 🙂 é é", "<|endoftext|>", " " * 1_200_000 + "x", "\n" * 20_000, "ab" * 50_000]
+    "text", ["", "It's 12 o'clock", "a b c\x85d\x1ce", "漢字 🙂 é é", "<|endoftext|>", "one <|endoftext|>two", " " * 1_200_000 + "x", "\n" * 20_000, "ab" * 50_000]
 )
 def test_fast_encoder_gives_the_tokenizer_files_ids(tokenizer, text):
     assert list(byte_bpe_encoder(tokenizer_folder())(text)) == tokenizer(text)

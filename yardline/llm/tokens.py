@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
@@ -22,24 +23,26 @@ def tokenizer_folder() -> str:
 
 @lru_cache(maxsize=2)
 def byte_bpe_encoder(folder: str) -> Callable[[str], list[int]]:
-    """Encode with the byte-level vocabulary of ``byte_bpe_50k``, special strings as ordinary text.
+    """Encode with the byte-level vocabulary of ``byte_bpe_50k``, as its tokenizer file does by default.
 
     The rank file holds the same vocabulary as the tokenizer file and encodes
-    about five times as fast. Its pattern engine gives up on some very long
-    runs of white space; such a text goes through the tokenizer file.
+    about five times as fast, but doesn't know the added tokens, such as
+    ``<|endoftext|>``. Its pattern engine also gives up on some very long runs of
+    white space. Texts with either go through the tokenizer file.
     """
+    tokenizer_file = os.path.join(folder, "byte_bpe_50k.json")
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(tokenizer_file, encoding="utf-8") as settings:
+        added = [token["content"] for token in json.load(settings)["added_tokens"]]
 
     @lru_cache(maxsize=1)
     def exact() -> Tokenizer:
-        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(tokenizer_file)
 
     def encode(text: str) -> list[int]:
-        if _has_long_space_run(text):
+        if any(token in text for token in added) or _has_long_space_run(text):
             return exact().encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
