@@ -69,6 +69,14 @@ def test_nearest_match_brute_force_with_ties_and_odd_vectors(spark):
         assert [hits[r] for r in range(1, 21)] == [(i, -far) for far, i in want]
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 60)], "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(100, [0.0, 1.0]), (100, [0.0, 1.0]), (101, [0.0, 1.0]), (101, [0.0, -1.0])], table.schema)
+    got = sorted((r.query_id, r.vec_id) for r in nearest_by_product(table, asked, relax=1.0).collect())
+    high, low = range(40, 60), range(1, 21)
+    assert got == [(100, i) for i in high] + [(101, i) for i in [*low, *high]]
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     assert nearest_by_product(table, table.where("vec_id = 0")).count() == 2

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.sources.tables import read_table
+from yardline.workspace import materialize
 
 LEAF_ROWS = 128
 
@@ -106,7 +107,7 @@ def _search_shard(shard: pd.DataFrame, queries: pd.DataFrame, k: int, relax: flo
         first = np.lexsort([named, -scores])[:k]
         out_ids.append(named[first])
         out_scores.append(scores[first])
-    return pd.DataFrame({"query_id": queries["vec_id"], "ids": out_ids, "scores": out_scores})
+    return pd.DataFrame({"query_id": queries["vec_id"], "version": queries["version"], "ids": out_ids, "scores": out_scores})
 
 
 def nearest_by_product(
@@ -125,7 +126,8 @@ def nearest_by_product(
     query never finds its own vec_id. Rows with a null vec_id or with null,
     empty or zero vectors, or with null or non-finite components, take no part. All
     others must have the same length. A repeated row is found as often as it
-    occurs. Queries meet the shards in blocks, so memory per task is bounded.
+    occurs. A repeated query is answered once; queries that share a vec_id but
+    not the vector each get ``k`` rows of their own. Queries meet the shards in blocks, so memory per task is bounded.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -133,7 +135,9 @@ def nearest_by_product(
         finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         return doubles.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
-    rows, asked = clean(vectors), clean(queries)
+    rows = clean(vectors)
+    versions = clean(queries).withColumn("version", F.xxhash64("vector"))
+    asked = materialize(versions.dropDuplicates(["vec_id", "version"]), "queries")
     shards = max(least_shards, -(-rows.count() // shard_rows))
     blocks = max(1, -(-asked.count() // query_block))
 
@@ -145,16 +149,16 @@ def nearest_by_product(
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if len(shard) and len(block):
             return _search_shard(shard, block, k, relax)
-        return pd.DataFrame({"query_id": [], "ids": [], "scores": []}, dtype=object)
+        return pd.DataFrame({"query_id": [], "version": [], "ids": [], "scores": []}, dtype=object)
 
     found = (
         spread(rows, "shard", shards, "block", blocks).groupBy("shard", "block")
         .cogroup(spread(asked, "block", blocks, "shard", shards).groupBy("shard", "block"))
-        .applyInPandas(search, "query_id long, ids array<long>, scores array<double>")
+        .applyInPandas(search, "query_id long, version long, ids array<long>, scores array<double>")
     )
     hits = F.zip_with("scores", "ids", lambda score, vec_id: F.struct((-score).alias("far"), vec_id.alias("vec_id")))
     nearest_first = F.sort_array(F.flatten(F.collect_list(hits)))
-    best = found.groupBy("query_id").agg(F.slice(nearest_first, 1, k).alias("best"))
+    best = found.groupBy("query_id", "version").agg(F.slice(nearest_first, 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("position", "hit")).select(
         "query_id", (F.col("position") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"),
         (-F.col("hit.far")).alias("score"),
