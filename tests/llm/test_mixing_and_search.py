@@ -69,6 +69,16 @@ def test_nearest_match_brute_force_with_ties_and_odd_vectors(spark):
         assert [hits[r] for r in range(1, 21)] == [(i, -far) for far, i in want]
 
 
+def test_relaxed_search_of_a_split_tree_finds_nearly_all():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(3000, 64))
+    tree = VantageTree(points)
+    assert len(tree.root) == 4
+    _, found = tree.search(points[:100], 20, relax=0.3)
+    nearest = np.argsort(((points[:100, None] - points) ** 2).sum(axis=2), axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, nearest, strict=True)]) >= 0.95
+
+
 def test_repeated_queries_keep_all_their_neighbours(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(1, 60)], "vec_id long, embedding array<double>")
     asked = spark.createDataFrame([(100, [0.0, 1.0]), (100, [0.0, 1.0]), (101, [0.0, 1.0]), (101, [0.0, -1.0])], table.schema)
