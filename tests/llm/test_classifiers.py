@@ -27,6 +27,21 @@ def test_languages_of_held_out_documents(spark, folder):
     assert len(shares) == 4 and min(r.share for r in shares) > 0.95
 
 
+def test_foreign_and_short_texts(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = train_language_model(docs)
+    judged = predict_languages(docs.where(F.col("lang").isNotNull()), model)
+    assert judged.where("language.rejected").count() <= 0.002 * judged.count()
+    found = model.predict(["Добрый день", "Η γλώσσα είναι ελληνική", "これは日本語の文章です", "½ ² ① 12"])
+    assert found["rejected"].all() and list(found["lang_pred"] == "und") == [False, False, False, True]
+
+
+def test_predictions_run_once(documents, capsys):
+    docs = documents((1, "one text"), (2, "ein Text", "site", "de"))
+    predict_languages(docs, train_language_model(docs)).where("not language.rejected").select("language.lang_pred").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_toxicity_of_held_out_documents(spark, folder):
     shares = {r.truth: r.share for r in held_out_accuracy(spark, folder, toxic_documents(spark, folder), "toxic", "predicted")}
     assert shares[0] > 0.98 and shares[1] > 0.8
