@@ -3,7 +3,7 @@
 A text becomes a normalised TF-IDF vector of hashed byte trigrams. Every
 language has several centroids, found by clustering sample texts, and a text
 takes the language of the centroid with the largest cosine. A text that is much
-farther from its centroid than the centroid's own texts were is rejected.
+farther from its centroid than the language's own texts were is rejected.
 Short texts lie farther from any centroid than long ones, so what a centroid
 accepts depends on how many different trigrams a text has.
 """
@@ -70,20 +70,20 @@ class LanguageModel:
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
 
-def _cluster(rows: np.ndarray, clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: unit centroids and each row's cluster."""
+def _cluster(rows: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """The unit centroids of spherical k-means."""
     rng = np.random.default_rng(seed)
     centres = rows[rng.choice(len(rows), min(clusters, len(rows)), replace=False)]
     for _ in range(20):
         member = (rows @ centres.T).argmax(axis=1)
         centres = _unit(np.stack([rows[member == c].sum(axis=0) if (member == c).any() else centres[c] for c in range(len(centres))]))
-    return centres, (rows @ centres.T).argmax(axis=1)
+    return centres
 
 
-def _accepted(counts: np.ndarray, rarity: np.ndarray, centre: np.ndarray, slack: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least cosines that a centroid accepts, by number of different trigrams.
+def _accepted(counts: np.ndarray, rarity: np.ndarray, centres: np.ndarray, slack: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least cosines that a language's centroids accept, by number of different trigrams.
 
-    ``counts`` holds the trigram counts of the centroid's own texts. Each text is
+    ``counts`` holds the trigram counts of the language's own texts. Each text is
     cut short by drawing some of its trigrams.
     """
     rng = np.random.default_rng(seed)
@@ -96,14 +96,14 @@ def _accepted(counts: np.ndarray, rarity: np.ndarray, centre: np.ndarray, slack:
             size = float(np.median(np.count_nonzero(vectors, axis=1)))
             if size > different[-1]:
                 different.append(size)
-                least.append(slack * float(np.quantile(vectors @ centre, 0.01)))
+                least.append(slack * float(np.quantile((vectors @ centres.T).max(axis=1), 0.01)))
     return np.array(different), np.array(least)
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 400, clusters: int = 3, slack: float = 0.5) -> LanguageModel:
     """Fit on about ``per_language`` rows of each ``lang`` in (doc_id, text, lang).
 
-    Rows with a null text or lang are not used. A centroid accepts cosines down
+    Rows with a null text or lang are not used. A language accepts cosines down
     to ``slack`` times the lowest hundredth of its own texts, cut to like length.
     """
     sample = labelled_texts(labelled, labelled, "lang", per_language)
@@ -116,12 +116,11 @@ def train_language_model(labelled: DataFrame, per_language: int = 400, clusters:
     vectors = _unit(weights * rarity)
     languages, centroids, accepted = [], [], []
     for seed, (language, at) in enumerate(sorted(rows.groupby("lang").indices.items())):
-        centres, member = _cluster(vectors[at], clusters, seed)
-        for c, centre in enumerate(centres):
-            own = np.rint(np.expm1(weights[at][member == c])).astype(np.int64)
-            languages.append(language)
-            centroids.append(centre)
-            accepted.append(_accepted(own, rarity, centre, slack, seed))
+        centres = _cluster(vectors[at], clusters, seed)
+        limits = _accepted(np.rint(np.expm1(weights[at])).astype(np.int64), rarity, centres, slack, seed)
+        languages += [language] * len(centres)
+        centroids += list(centres)
+        accepted += [limits] * len(centres)
     return LanguageModel(languages, np.stack(centroids), rarity, accepted)
 
 
