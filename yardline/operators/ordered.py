@@ -54,3 +54,37 @@ def max_before(df: DataFrame, order: str, value: Column, name: str, *, partition
     scanned = staged.withColumn("_inside", F.max("_yl_v").over(inside))
     out = scanned.join(F.broadcast(carried), _PART).withColumn(name, F.greatest("_carry", "_inside"))
     return out.drop("_yl_v", _POS, _PART, "_carry", "_inside")
+
+
+def in_group_order(df: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
+    """``df`` written in the order of ``groups``, then ``order``, ready for ``first_after``.
+
+    The order must end in a unique column; a large group then spans several
+    ranges. Written because range bounds are sampled and could change."""
+    keys = [F.col(g).asc_nulls_first() for g in groups] + order
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(_POS, F.monotonically_increasing_id())
+    return materialize(ranged, "group-order").withColumn(_PART, F.shiftright(_POS, 33))
+
+
+def first_after(ordered: DataFrame, groups: list[str], value: Column, name: str) -> DataFrame:
+    """``ordered`` (from ``in_group_order``) with ``name`` = the first non-null
+    ``value`` among the rows after each row in its group; null if there is none.
+
+    Each range is scanned on its own. What a group's later ranges begin with is
+    carried over in a small table: only the groups at a range's two ends can
+    span ranges, so it has at most two rows for each range."""
+    rows = ordered.withColumn("_yl_v", value)
+    after = Window.partitionBy(_PART, *groups).orderBy(_POS).rowsBetween(1, Window.unboundedFollowing)
+    heads = rows.groupBy(_PART, *groups).agg(F.min_by("_yl_v", F.when(F.col("_yl_v").isNotNull(), F.col(_POS))).alias("_yl_head"))
+    later = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    carried = (
+        heads.withColumn("_yl_carry", F.first("_yl_head", ignorenulls=True).over(later)).where("_yl_carry is not null")
+        .select(F.col(_PART).alias("_yl_cpart"), *[F.col(g).alias(f"_yl_c_{g}") for g in groups], "_yl_carry")
+    )
+    same = F.col(_PART) == F.col("_yl_cpart")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_yl_c_{g}"))
+    scanned = rows.withColumn("_yl_inside", F.first("_yl_v", ignorenulls=True).over(after))
+    return scanned.join(F.broadcast(carried), same, "left").select(
+        *ordered.columns, F.coalesce("_yl_inside", "_yl_carry").alias(name)
+    )

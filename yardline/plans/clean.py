@@ -28,14 +28,16 @@ def _typed(raw: str, kind: str) -> Column:
     return _PARSERS[kind](value)
 
 
+def parsed_columns() -> list[Column]:
+    """``row_id`` and the 16 kept columns, parsed from a raw line."""
+    return [F.col("line_no").cast("bigint").alias("row_id"), *[_typed(r, t).alias(c) for r, c, t in KEPT_COLUMNS]]
+
+
 def parse_raw_plays(raw: DataFrame) -> DataFrame:
     """One typed row per raw line: ``row_id`` = ``line_no`` and the 16 kept
     columns renamed. Missing tokens and unparseable numbers become null;
     text keeps its exact value. Repeated lines stay separate rows."""
-    return raw.select(
-        F.col("line_no").cast("bigint").alias("row_id"),
-        *[_typed(r, t).alias(c) for r, c, t in KEPT_COLUMNS],
-    )
+    return raw.select(*parsed_columns())
 
 
 def complete_rows(flat: DataFrame) -> DataFrame:
