@@ -1,9 +1,24 @@
+import hashlib
+
+import pytest
+
 from tests.conftest import assert_same
 from yardline.plans import clean, clean_sql
+from yardline.sources.csv import read_csv, write_csv
+from yardline.sources.tables import read_table
+from yardline.workspace import new_folder
+
+
+@pytest.fixture(scope="module")
+def raw_file(spark, sf_dir):
+    """The raw feed as it is delivered: CSV files with a header."""
+    path = new_folder(spark, "raw-feed")
+    write_csv(read_table(spark, sf_dir, "raw_plays"), path)
+    return path
 
 
-def test_read_raw_plays_matches_reference_sql(spark, sf_dir, duck):
-    df = clean.read_raw_plays(spark, sf_dir)
+def test_read_raw_plays_matches_reference_sql(spark, raw_file, duck):
+    df = clean.read_raw_plays(spark, raw_file)
     assert df.columns[0] == "row_id" and len(df.columns) == 17
     assert_same(df, duck, clean_sql.PARSED_RAW_PLAYS_SQL)
 
@@ -37,9 +52,28 @@ def test_play_surrogate_keys(spark, sf_dir, duck):
     assert_same(df, duck, clean_sql.PLAY_SURROGATE_KEYS_SQL)
 
 
-def test_preprocess_writes_disjoint_complete_branches(spark, sf_dir, duck):
-    df = clean.preprocess(spark, sf_dir)
+def test_preprocess_writes_disjoint_complete_branches(spark, raw_file, duck):
+    out = new_folder(spark, "branches")
+    df = clean.preprocess(spark, raw_file, out)
     assert_same(df, duck, clean_sql.PREPROCESS_SQL)
+    counts = {r.branch: r.rows for r in read_csv(spark, f"{out}/counts").collect()}
+    assert counts == {r["branch"]: r["count"] for r in df.groupBy("branch").count().collect()}
+
+
+@pytest.mark.parametrize("bucket_rows", [1, 30, 10_000])
+def test_sample_ends_where_the_order_says(spark, bucket_rows):
+    rows = spark.range(3000).withColumnRenamed("id", "row_id")
+    sampled, k, n = clean.in_sample(rows, 0.35, 7, bucket_rows=bucket_rows)
+    in_order = sorted((hashlib.md5(f"7:{i}".encode()).hexdigest(), i) for i in range(3000))
+    assert (k, n) == (1050, 3000)
+    assert {r.row_id for r in rows.where(sampled).collect()} == {i for _, i in in_order[:k]}
+
+
+def test_split_sorts_no_plays(spark, sf_dir, capsys):
+    tagged, _ = clean.split_branches(clean.complete_plays(spark, sf_dir))
+    tagged.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan
 
 
 def test_missing_only_in_dropped_column_keeps_row(spark):

@@ -32,7 +32,7 @@ def test_fact_lookups_are_broadcast_and_pure_jvm(spark, sf_dir):
 
 def test_no_python_in_cleaning_profiling_or_normalizing(spark, sf_dir):
     frames = [
-        clean.read_raw_plays(spark, sf_dir),
+        clean.complete_plays(spark, sf_dir),
         clean.raw_type_violations(spark, sf_dir),
         profiling.profile_raw_plays(spark, sf_dir),
         normalize.conflicting_games(spark, sf_dir),

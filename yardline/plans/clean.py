@@ -16,7 +16,7 @@ from yardline.operators.keys import number_rows
 from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, KEPT_COLUMNS, RAW_COLUMNS
 from yardline.sources.csv import read_csv, read_csv_text, write_csv
 from yardline.sources.tables import read_table
-from yardline.workspace import new_folder
+from yardline.workspace import materialize, new_folder
 
 _PARSERS = {"bigint": parse_long, "int": parse_int, "double": parse_double}
 
@@ -74,30 +74,54 @@ def sample_size(n: int, fraction: float) -> int:
     return int(round(fraction * n))
 
 
-def rank_by_sample_order(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    """Number ``rows`` 1..n in sample order (hash, then row_id); returns the
-    numbered frame (row_id, sample_rank) and n."""
+#: Hexadecimal digits that one count tells apart: at most 65,536 buckets.
+BUCKET_DIGITS = 4
+
+
+def in_sample(rows: DataFrame, fraction: float, seed: int, *, bucket_rows: int = 100_000) -> tuple[Column, int, int]:
+    """A condition that holds for exactly the sampled of ``rows``, the sample's size and the row count.
+
+    The sample is the first part of the rows in sample order. Its last row is
+    found by counting rows by the first digits of their hash, again within the
+    bucket where the sample ends until that is small, and sorting that bucket
+    alone. Only ``row_id`` (unique) is read, and no row is shuffled."""
     keyed = rows.select("row_id", sample_order(F.col("row_id"), seed).alias("_h"))
-    numbered = number_rows(keyed, ["_h", "row_id"], "sample_rank", label="sample")
-    return numbered.df.select("row_id", "sample_rank"), numbered.rows
+    prefix, size, left, n = "", None, None, 0
+    while size is None or size > bucket_rows:
+        digits = len(prefix) + BUCKET_DIGITS
+        inside = keyed.where(F.col("_h").startswith(prefix))
+        counts = sorted(tuple(r) for r in inside.groupBy(F.substring("_h", 1, digits)).count().collect())
+        if size is None:
+            n = sum(count for _, count in counts)
+            k = left = sample_size(n, fraction)
+            if not k:
+                return F.lit(False), 0, n
+        for prefix, size in counts:
+            if left <= size:
+                break
+            left -= size
+    last = keyed.where(F.col("_h").startswith(prefix)).orderBy("_h", "row_id").limit(left).collect()[-1]
+    h = sample_order(F.col("row_id"), seed)
+    return (h < last["_h"]) | ((h == last["_h"]) & (F.col("row_id") <= last["row_id"])), k, n
 
 
 def exact_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """A repeatable sample of exactly round(fraction * n) rows: the first k in
-    order of MD5('<seed>:<row_id>') then row_id. Independent of partitioning."""
-    ranked, n = rank_by_sample_order(rows, seed)
-    return ranked.where(F.col("sample_rank") <= sample_size(n, fraction))
+    """A repeatable sample of exactly round(fraction * n) rows with their ranks:
+    the first k in order of MD5('<seed>:<row_id>') then row_id. Independent of
+    partitioning; only the sample is sorted."""
+    ids = materialize(rows.select("row_id"), "sample-ids")
+    sampled, _, _ = in_sample(ids, fraction, seed)
+    keyed = ids.where(sampled).withColumn("_h", sample_order(F.col("row_id"), seed))
+    return number_rows(keyed, ["_h", "row_id"], "sample_rank", label="sample").df.select("row_id", "sample_rank")
 
 
 def split_branches(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> tuple[DataFrame, dict[str, int]]:
     """Tag every row 'csv' (in the exact sample) or 'db' (the complement).
-    Both sides come from one numbering, so they are disjoint and complete;
-    the branch sizes come with them (k and n - k)."""
-    keyed = rows.withColumn("_h", sample_order(F.col("row_id"), seed))
-    numbered = number_rows(keyed, ["_h", "row_id"], "_rank", label="split")
-    k = sample_size(numbered.rows, fraction)
-    branch = F.when(F.col("_rank") <= k, "csv").otherwise("db").alias("branch")
-    return numbered.df.select("row_id", branch, *FLAT_COLUMNS), {"db": numbered.rows - k, "csv": k}
+    Both come from one condition, so they are disjoint and complete; the branch
+    sizes come with them. ``rows`` is read several times: pass a stored table."""
+    sampled, k, n = in_sample(rows, fraction, seed)
+    branch = F.when(sampled, "csv").otherwise("db").alias("branch")
+    return rows.select("row_id", branch, *FLAT_COLUMNS), {"db": n - k, "csv": k}
 
 
 def split_and_write(
@@ -109,12 +133,13 @@ def split_and_write(
     seed: int = 42,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Clean the raw feed, split its complete plays and write each branch as
-    a CSV folder (``<out_dir>/db``, ``<out_dir>/csv``) with row_id kept.
+    a CSV folder (``<out_dir>/db``, ``<out_dir>/csv``) with row_id kept, and
+    their row counts as a third (``<out_dir>/counts``).
 
     Returns the branches as read back from the written files, tagged with
     their branch, and the row count of each branch.
     """
-    complete = complete_rows(parse_raw_plays(raw))
+    complete = materialize(complete_rows(parse_raw_plays(raw)), "complete-plays")
     tagged, counts = split_branches(complete, fraction, seed)
     written = []
     for branch in ("db", "csv"):
@@ -122,6 +147,7 @@ def split_and_write(
         write_csv(tagged.where(F.col("branch") == branch).drop("branch"), path)
         back = read_csv(spark, path, FLAT_SCHEMA)
         written.append(back.select("row_id", F.lit(branch).alias("branch"), *FLAT_COLUMNS))
+    write_csv(spark.createDataFrame(list(counts.items()), "branch string, rows bigint"), f"{out_dir.rstrip('/')}/counts")
     return written[0].unionByName(written[1]), counts
 
 
@@ -144,11 +170,6 @@ def surrogate_play_keys(flat: DataFrame) -> DataFrame:
 # Entry points over a folder of parquet tables ----------------------------------
 
 
-def read_raw_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw feed of ``folder`` parsed to 16 typed columns, one row per line."""
-    return parse_raw_plays(read_table(spark, folder, "raw_plays"))
-
-
 def raw_type_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric raw fields that are present but do not parse."""
     return type_violations(read_table(spark, folder, "raw_plays"))
@@ -156,7 +177,7 @@ def raw_type_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def complete_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed raw lines with a value in all 16 kept columns."""
-    return complete_rows(read_raw_plays(spark, folder))
+    return complete_rows(parse_raw_plays(read_table(spark, folder, "raw_plays")))
 
 
 def exact_sample_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,10 +187,18 @@ def exact_sample_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def play_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every parsed line numbered 1..n by game, then line."""
-    return surrogate_play_keys(read_raw_plays(spark, folder))
+    return surrogate_play_keys(parse_raw_plays(read_table(spark, folder, "raw_plays")))
+
+
+# Entry points over a delivered raw file -------------------------------------------
+
+
+def read_raw_plays(spark: SparkSession, path: str) -> DataFrame:
+    """A raw feed CSV parsed to 16 typed columns, one row per line."""
+    return parse_raw_plays(read_raw_csv(spark, path))
 
 
-def preprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean and split the raw feed; both branches written as CSV and read back."""
-    out, _ = split_and_write(spark, read_table(spark, folder, "raw_plays"), new_folder(spark, "preprocess"))
+def preprocess(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and split a raw feed CSV; both branches written as CSV and read back."""
+    out, _ = split_and_write(spark, read_raw_csv(spark, path), out_dir or new_folder(spark, "preprocess"))
     return out

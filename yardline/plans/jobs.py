@@ -24,7 +24,7 @@ from yardline.plans.clean import split_and_write
 from yardline.plans.normalize import constraint_findings, game_conflicts, normalize_flat
 from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER, STAR, STAR_ORDER
 from yardline.sources.csv import read_csv, write_csv
-from yardline.sources.tables import Sources, conform, read_sources, read_table
+from yardline.sources.tables import Sources, conform, read_db_folder, read_sources, read_table
 from yardline.sources.targets import FolderTarget, JdbcTarget
 from yardline.workspace import materialize, new_folder
 
@@ -113,6 +113,20 @@ def build_and_write_star(sources: Sources, target: FolderTarget | JdbcTarget, *,
     return star_report(target)
 
 
+def sources_report(sources: Sources) -> DataFrame:
+    """(source, rows, columns) of every source; each is counted whole."""
+    named = {n: sources.db[n] for n in NORMALIZED_ORDER} | ({} if sources.csv_plays is None else {"csv_plays": sources.csv_plays})
+    return reduce(DataFrame.unionAll, [
+        df.agg(F.lit(name).alias("source"), F.count("*").alias("rows"), F.lit(len(df.columns)).alias("columns"))
+        for name, df in named.items()
+    ])
+
+
+def extract_files(spark: SparkSession, folder: str, csv_path: str | None) -> Sources:
+    """The seven database tables as files of ``folder`` and the play file with declared types."""
+    return Sources(read_db_folder(spark, folder), read_flat_csv(spark, csv_path) if csv_path else None)
+
+
 def extract_sources(
     spark: SparkSession,
     db: JdbcTarget,
@@ -126,17 +140,8 @@ def extract_sources(
     a (source, rows, columns) report."""
     tables = tables or {n: n for n in NORMALIZED_ORDER}
     frames = {n: conform(db.read(tables[n], key="id", partitions=partitions), n) for n in NORMALIZED_ORDER}
-    csv = read_flat_csv(spark, csv_path) if csv_path else None
-    named = dict(frames)
-    if csv is not None:
-        named["csv_plays"] = csv
-    report = None
-    for name, df in named.items():
-        part = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(name).alias("source"), "rows", F.lit(len(df.columns)).alias("columns")
-        )
-        report = part if report is None else report.unionByName(part)
-    return Sources(frames, csv), report
+    sources = Sources(frames, read_flat_csv(spark, csv_path) if csv_path else None)
+    return sources, sources_report(sources)
 
 
 def _log_complete(target, name: str, rows: int) -> None:
@@ -399,10 +404,10 @@ def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 # Entry points over a folder of parquet tables ----------------------------------
 
 
-def normalize(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalize the play file of ``folder`` into a fresh target; report table sizes."""
+def normalize(spark: SparkSession, path: str) -> DataFrame:
+    """Normalize a flat play file (CSV) into a fresh target; report table sizes."""
     target = FolderTarget(spark, new_folder(spark, "normalized"))
-    return normalize_and_load(read_table(spark, folder, "csv_plays"), target).report
+    return normalize_and_load(read_flat_csv(spark, path), target).report
 
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
