@@ -9,6 +9,8 @@ from yardline.sources.tables import read_sources, read_table
 from yardline.sources.targets import FolderTarget
 from yardline.workspace import new_folder
 
+LOG = jobs.fact_log(None)
+
 
 def test_normalize_job_reports_and_writes(spark, sf_dir):
     flat = read_table(spark, sf_dir, "csv_plays")
@@ -112,9 +114,9 @@ def test_append_recovers_from_a_crash_between_fact_and_commit(spark, small_dir):
     lost = FolderTarget(spark, new_folder(spark, "t-crash-copy"))
     for name in STAR_ORDER:
         lost.write(target.read(name), name)
-    lost.write(target.read(jobs.BATCH_LOG), jobs.BATCH_LOG)
-    lost.write(target.read(jobs.BATCH_PENDING), jobs.BATCH_PENDING)
-    lost.write(target.read(jobs.BATCH_DONE).where("batch = 'base'"), jobs.BATCH_DONE)
+    lost.write(target.read(LOG.rows), LOG.rows)
+    lost.write(target.read(LOG.starts), LOG.starts)
+    lost.write(target.read(LOG.commits).where("batch = 'base'"), LOG.commits)
     assert jobs.append_batch(lost, batch).count() == 0
     assert lost.read("fact_plays").count() == fact_rows
 
@@ -126,13 +128,13 @@ def test_append_aborts_a_batch_that_crashed_before_its_fact_rows(spark, small_di
     base = target.read("fact_plays").count()
     batch = read_table(spark, small_dir, "csv_plays")
     # Simulate a crash after logging the batch's rows but before its fact rows.
-    target.write(batch.select("row_id", F.lit("stale").alias("batch")), jobs.BATCH_LOG)
+    target.write(batch.select("row_id", F.lit("stale").alias("batch")), LOG.rows)
     target.write(spark.createDataFrame([("stale", base + 1, base + batch.count())],
-                                       "batch string, first_key bigint, last_key bigint"), jobs.BATCH_PENDING)
+                                       "batch string, first_key bigint, last_key bigint"), LOG.starts)
     appended = jobs.append_batch(target, batch)
     assert appended.count() == batch.count()
     assert sorted(r[0] for r in appended.select("fact_plays_tk").collect())[0] == base + 1
-    states = {r.batch: r.state for r in target.read(jobs.BATCH_DONE).collect()}
+    states = {r.batch: r.state for r in target.read(LOG.commits).collect()}
     assert states["stale"] == "aborted"
     assert jobs.append_batch(target, batch).count() == 0
     assert target.read("fact_plays").count() == base + batch.count()
@@ -144,9 +146,9 @@ def test_partly_written_batch_is_refused(spark, small_dir):
     base = target.read("fact_plays").count()
     batch = read_table(spark, small_dir, "csv_plays")
     # Made up: the batch's row ids and key range are logged, but only 10 of its fact rows arrived.
-    target.write(batch.select("row_id", F.lit("torn").alias("batch")), jobs.BATCH_LOG)
+    target.write(batch.select("row_id", F.lit("torn").alias("batch")), LOG.rows)
     target.write(spark.createDataFrame([("torn", base + 1, base + batch.count())],
-                                       "batch string, first_key bigint, last_key bigint"), jobs.BATCH_PENDING)
+                                       "batch string, first_key bigint, last_key bigint"), LOG.starts)
     torn = target.read("fact_plays").limit(10).withColumn("fact_plays_tk", F.monotonically_increasing_id() + base + 1)
     target.write(torn, "fact_plays")
     with pytest.raises(jobs.LoadRefused, match="partly written"):

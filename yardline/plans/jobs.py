@@ -8,7 +8,6 @@ kept beside the tables, so an interrupted load can be finished exactly.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +22,7 @@ from yardline.plans.checks import star_findings
 from yardline.plans.clean import split_and_write
 from yardline.plans.normalize import constraint_findings, game_conflicts, normalize_flat
 from yardline.plans.schema import FLAT_COLUMNS, FLAT_SCHEMA, NORMALIZED, NORMALIZED_ORDER, STAR, STAR_ORDER
+from yardline.sources.batch_log import BatchLog, LoadRefused
 from yardline.sources.csv import read_csv, write_csv
 from yardline.sources.tables import Sources, conform, read_db_folder, read_sources, read_table
 from yardline.sources.targets import FolderTarget, JdbcTarget
@@ -30,13 +30,11 @@ from yardline.workspace import materialize, new_folder
 
 GAME_CONFLICTS = "game_conflicts"    # game ids with more than one set of attributes in the last normalized file
 LOAD_LOG = "etl_load_log"
-BATCH_LOG = "batch_rows_loaded"      # (row_id, batch): rows of each batch, written before its fact rows
-BATCH_PENDING = "batch_starts"       # (batch, first_key, last_key): one row per started batch
-BATCH_DONE = "batch_commits"         # (batch, first_key, last_key, state): settled batches
 
 
-class LoadRefused(RuntimeError):
-    """Raised before any write when loading would break keys or constraints."""
+def fact_log(target: FolderTarget | JdbcTarget) -> BatchLog:
+    """The log of the batches appended to a target's fact."""
+    return BatchLog(target, "fact_plays", "fact_plays_tk")
 
 
 def _first_rows(df: DataFrame, n: int = 20) -> list:
@@ -211,7 +209,7 @@ def resume_etl(sources: Sources, target: FolderTarget | JdbcTarget) -> DataFrame
     Once batches have been appended the load is over: rebuilding a table would
     lose their rows, so the call is refused."""
     spark = sources.db["plays"].sparkSession
-    if target.exists(BATCH_PENDING):
+    if target.exists(fact_log(target).starts):
         raise LoadRefused("batches were appended after this load; resuming it would lose their rows")
     logged = _logged(target)
     current = {n: target.read(n).count() for n in STAR_ORDER if target.exists(n)}
@@ -266,61 +264,6 @@ def _batch_members(name: str, batch: DataFrame) -> DataFrame:
     return batch.select(F.col("yards_to_go").cast("int"), F.col("down").cast("double")).distinct()
 
 
-_COMMIT_SCHEMA = "batch string, first_key bigint, last_key bigint, state string"
-
-
-def _record(target, batch: str, first: int, last: int, state: str) -> None:
-    row = target.spark.createDataFrame([(batch, first, last, state)], _COMMIT_SCHEMA)
-    target.write(row, BATCH_DONE, mode="append")
-
-
-def _resolve_pending(target) -> None:
-    """Settle every batch whose rows were logged but never committed: if its
-    whole key range is in the fact, its fact append finished (commit it); if
-    none of it is, nothing was kept (abort it, its keys are free again). A
-    partly written range can't be finished or reused: refuse until it is removed.
-    This runs before any new append, so a pending range is never reused
-    before it is settled."""
-    if not target.exists(BATCH_PENDING):
-        return
-    pending = target.read(BATCH_PENDING)
-    if target.exists(BATCH_DONE):
-        pending = pending.join(target.read(BATCH_DONE).select("batch"), "batch", "left_anti")
-    fact = target.read("fact_plays")
-    for r in pending.collect():  # one row per unsettled batch, normally none
-        present = fact.where(F.col("fact_plays_tk").between(r["first_key"], r["last_key"])).count()
-        complete = present == r["last_key"] - r["first_key"] + 1
-        if present and not complete:
-            raise LoadRefused(
-                f"batch {r['batch']} was only partly written: delete the {present} rows of fact_plays with keys "
-                f"{r['first_key']} to {r['last_key']}, then append again"
-            )
-        _record(target, r["batch"], r["first_key"], r["last_key"], "committed" if complete else "aborted")
-
-
-def _loaded_row_ids(target, lo: int, hi: int) -> DataFrame | None:
-    """Row ids between ``lo`` and ``hi`` of committed batches. The range
-    filter reaches the log's scan, so files outside it are skipped by their
-    statistics; the committed-batch list has one row per batch."""
-    if not (target.exists(BATCH_LOG) and target.exists(BATCH_DONE)):
-        return None
-    committed = target.read(BATCH_DONE).where(F.col("state") == "committed").select("batch")
-    log = target.read(BATCH_LOG).where(F.col("row_id").between(lo, hi))
-    return log.join(F.broadcast(committed), "batch", "left_semi").select("row_id")
-
-
-def _fact_high_water(target) -> int:
-    """The largest fact key, from the commit records. The fact itself is
-    scanned once, on the first append, and its maximum kept as a base record."""
-    if target.exists(BATCH_DONE):
-        done = target.read(BATCH_DONE)
-        if done.where(F.col("batch") == "base").limit(1).count():
-            return int(done.where(F.col("state") == "committed").agg(F.max("last_key")).first()[0] or 0)
-    base = _max_key(target.read("fact_plays"), "fact_plays_tk")
-    _record(target, "base", 0, base, "committed")
-    return base
-
-
 def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFrame:
     """Add a batch of cleaned plays to an existing star in ``target``.
 
@@ -333,14 +276,9 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     crash in between is recognised on the next call. Returns the appended
     fact rows."""
     spark = batch.sparkSession
-    _resolve_pending(target)
-    batch = materialize(batch.select("row_id", *FLAT_COLUMNS), "batch-in")
-    lo, hi = batch.agg(F.min("row_id"), F.max("row_id")).first()
-    if lo is None:
-        return spark.createDataFrame([], STAR["fact_plays"].schema)
-    loaded = _loaded_row_ids(target, int(lo), int(hi))
-    if loaded is not None:
-        batch = materialize(batch.join(loaded, "row_id", "left_anti"), "batch")
+    log = fact_log(target)
+    log.settle()
+    batch = materialize(log.unloaded(materialize(batch.select("row_id", *FLAT_COLUMNS), "batch-in")), "batch")
     if batch.limit(1).count() == 0:
         return spark.createDataFrame([], STAR["fact_plays"].schema)
 
@@ -362,15 +300,9 @@ def append_batch(target: FolderTarget | JdbcTarget, batch: DataFrame) -> DataFra
     dims["dim_time"] = Numbered(time, time.count())
     staged = star_plans.staged_union(None, star_plans.stage_csv(batch))
     keyed = star_plans.look_up_keys(staged, dims)
-    first = _fact_high_water(target) + 1
+    first = log.last_key() + 1
     appended = star_plans.number_fact(keyed, start=first, label="fact-append")
-    batch_id = uuid.uuid4().hex
-    last = first + appended.rows - 1
-    target.write(batch.select("row_id", F.lit(batch_id).alias("batch")).sortWithinPartitions("row_id"), BATCH_LOG, mode="append")
-    start = spark.createDataFrame([(batch_id, first, last)], "batch string, first_key bigint, last_key bigint")
-    target.write(start, BATCH_PENDING, mode="append")
-    target.write(appended.df, "fact_plays", mode="append")
-    _record(target, batch_id, first, last, "committed")
+    log.append(batch, appended.df, first, first + appended.rows - 1)
     return appended.df
 
 

@@ -20,7 +20,7 @@ from yardline.sources.targets import FolderTarget, JdbcTarget
 
 def play_file_stream(spark: SparkSession, source_dir: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cleaned play CSV files (row_id and 16 columns) as a stream, declared types."""
-    reader = spark.readStream.schema(FLAT_SCHEMA).options(**READ_OPTIONS)
+    reader = spark.readStream.schema(FLAT_SCHEMA).options(**READ_OPTIONS).option("multiLine", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(source_dir)
