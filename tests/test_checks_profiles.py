@@ -1,7 +1,9 @@
 import pytest
 
 from tests.conftest import assert_same, duck_rows
+from yardline.operators.profile import inferred_schema
 from yardline.plans import checks, checks_sql, profiling, profiling_sql, spellings
+from yardline.sources.tables import read_sources, read_table
 
 
 CASES = {
@@ -49,3 +51,21 @@ def test_frequent_values_cover_one_percent(spark, sf_dir, duck):
     for k, v in got.items():
         assert counts[k] >= 0.005 * n
         assert abs(v - counts[k]) <= 0.05 * counts[k]
+
+
+def test_empty_tables_have_profiles_and_key_misses(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_plays")
+    rows = profiling.raw_profile(raw.limit(0)).orderBy("position").collect()
+    assert [tuple(r) for r in rows[:2]] == [(1, "line_no", "bigint", 0, 0, 0), (2, "game_date", "string", 0, 0, 0)]
+    assert len(rows) == len(raw.columns)
+    assert inferred_schema(raw.limit(0), raw.columns, fixed_types={}).count() == len(raw.columns)
+    sources = read_sources(spark, small_dir)
+    sources.csv_plays = sources.csv_plays.limit(0)
+    misses = checks.key_misses(sources).collect()
+    assert len(misses) == 12 and {r.rows for r in misses if r.source == "csv"} == {0}
+
+
+def test_descriptions_are_not_shuffled(spark, small_dir, capsys):
+    profiling.profile_raw_plays(spark, small_dir).explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert shuffles and not any("play_desc#" in part for part in shuffles)

@@ -2,10 +2,14 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
+from yardline.plans import jobs
+from yardline.plans.schema import STAR_ORDER
 from yardline.sources.csv import read_csv, write_csv
+from yardline.sources.tables import read_sources
 from yardline.sources.targets import FolderTarget, JdbcTarget
 from yardline.workspace import new_folder
 
@@ -36,6 +40,28 @@ def test_jdbc_partitioned_read_query_and_write(spark, small_dir):
     assert top == plays.where("yards_gained > 10").count()
 
 
+def test_jdbc_ranges_hold_equally_many_rows(spark):
+    db = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", DERBY)
+    uneven = spark.range(3000).selectExpr("CASE WHEN id < 2900 THEN id ELSE id * 1000003 END AS id", "id AS v")
+    db.write(uneven, "uneven")
+    back = db.read("uneven", key="id", partitions=8)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * 3000 / 8
+    assert back.agg(F.countDistinct("id")).first()[0] == 3000
+
+
+def test_database_star_declares_its_keys(spark, small_dir):
+    db = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true", DERBY)
+    report = jobs.run_etl(read_sources(spark, small_dir), db)
+    assert {r.table_name: r.rows_written for r in report.collect()} == {n: db.read(n).count() for n in STAR_ORDER}
+    member = db.read("dim_goal").limit(1)
+    with pytest.raises(Exception, match="duplicate key"):
+        db.write(member, "dim_goal")
+    with pytest.raises(Exception, match="foreign key"):
+        play = db.read("fact_plays").limit(1)
+        db.write(play.withColumns({"fact_plays_tk": F.lit(10**9), "goal_tk": F.lit(10**9)}), "fact_plays")
+
+
 def test_folder_target_create_if_missing_leaves_data_alone(spark):
     target = FolderTarget(spark, new_folder(spark, "t-folder"))
     schema = "k bigint, v string"

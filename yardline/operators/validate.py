@@ -117,3 +117,28 @@ def row_differences(
         joined.select(F.col("_k").alias(key), F.inline(F.filter(F.array(*checks), lambda s: s["bad"])))
         .drop("bad")
     )
+
+
+def multiset_differences(expected: DataFrame, actual: DataFrame, columns: list[str], *, buckets: int = 4096) -> DataFrame:
+    """Rows (of ``columns``) that two tables hold a different number of times, with both numbers.
+
+    For tables without a key or a common order. Null equals null, and both
+    tables must have the same types. Rows fall into buckets by a hash; each side
+    sums the rows and hashes of a bucket, and only buckets whose sums differ are
+    compared row by row. Nearly equal tables are thus read but hardly shuffled."""
+    bucket = F.pmod(F.col("_h"), F.lit(buckets)).alias("_bucket")
+
+    def hashed(df: DataFrame) -> DataFrame:
+        filled = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]  # a null alone leaves a hash as it is
+        return df.select(*columns, F.xxhash64(*filled).alias("_h"))
+
+    def sums(df: DataFrame, side: str) -> DataFrame:
+        low, high = F.col("_h").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright("_h", 32)
+        return df.groupBy(bucket).agg(F.struct(F.count("*"), F.sum(low), F.sum(high)).alias(side))
+
+    e, a = hashed(expected), hashed(actual)
+    unequal = sums(e, "_e").join(sums(a, "_a"), "_bucket", "full_outer").where(~F.col("_e").eqNullSafe(F.col("_a"))).select("_bucket")
+    sides = e.withColumns({"_n": F.lit(1), "_m": F.lit(0)}).unionAll(a.withColumns({"_n": F.lit(0), "_m": F.lit(1)}))
+    suspects = sides.withColumn("_bucket", bucket).join(F.broadcast(unequal), "_bucket", "left_semi")  # at most ``buckets`` rows
+    counted = suspects.groupBy(*columns).agg(F.sum("_n").alias("expected_rows"), F.sum("_m").alias("actual_rows"))
+    return counted.where("expected_rows != actual_rows")

@@ -97,14 +97,21 @@ def key_misses(sources: Sources) -> DataFrame:
         aggs.append(F.sum(F.when(any_null, 1).otherwise(0)).alias(f"{key}__null"))
         aggs.append(F.sum(F.when(~any_null & F.col(key).isNull(), 1).otherwise(0)).alias(f"{key}__miss"))
     per_source = keyed.groupBy("source").agg(*aggs)
+    given = fact_sources(sources).join(per_source, "source", "left")  # a source without plays has rows too
     order = ["game_tk", "defense_tk", "offense_tk", "position_tk", "goal_tk", "time_tk"]
-    stacked = ", ".join(f"'{k}', CAST({k}__null AS BIGINT), CAST({k}__miss AS BIGINT)" for k in order)
-    return per_source.select(
-        "source", F.col("rows").cast("bigint"),
+    stacked = ", ".join(f"'{k}', coalesce({k}__null, 0), coalesce({k}__miss, 0)" for k in order)
+    return given.select(
+        "source", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         F.expr(f"stack({len(order)}, {stacked}) AS (key_column, null_input, no_member)"),
     ).select("source", "key_column", "rows", "null_input", "no_member")
 
 
+def fact_sources(sources: Sources) -> DataFrame:
+    """The names of the sources at hand."""
+    names = ["db"] if sources.csv_plays is None else ["db", "csv"]
+    return sources.db["plays"].sparkSession.createDataFrame([(n,) for n in names], "source string")
+
+
 # Entry points over a folder of parquet tables ----------------------------------
 
 

@@ -173,7 +173,7 @@ def run_etl(sources: Sources, target: FolderTarget | JdbcTarget) -> DataFrame:
     if bad:
         raise LoadRefused(f"star violates its keys, nothing written: {bad}")
     for name in STAR_ORDER:
-        target.create_if_missing(name, STAR[name].schema)
+        target.create_if_missing(name, STAR[name].schema, STAR[name])
     _refuse_existing_keys(target, built)
     report = []
     for i, name in enumerate(STAR_ORDER, start=1):

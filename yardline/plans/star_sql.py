@@ -138,13 +138,14 @@ FROM q, range(1, 100) a(qq), range(0, 16) b(t)
 WHERE qq <= q.hi
 """
 
-_DIM_TIME_SQL = """
+DIM_TIME_SQL = """
 SELECT CAST(16 * (qq - 1) + t + 1 AS BIGINT) AS time_tk, CAST(qq AS INT) AS quarter, CAST(t AS INT) AS time_under
 FROM range(1, 5) a(qq), range(0, 16) b(t)
 """
 
 
-def _fact(staged: str, game: str, offense: str, defense: str, time: str, position: str, goal: str) -> str:
+def fact_sql(staged: str, game: str, offense: str, defense: str, time: str, position: str, goal: str) -> str:
+    """Staged plays with the keys of the members they match in six dimensions."""
     return f"""
 WITH s AS ({staged}), gd AS ({game}), od AS ({offense}), dd AS ({defense}), td AS ({time}),
 pd AS ({position}), gl AS ({goal}),
@@ -166,10 +167,10 @@ FROM k
 
 
 # Every play of both sources with its six keys, under the default rules.
-FACT_PLAYS_SQL = _fact(STAGED_UNION_SQL, DIM_GAME_SQL, DIM_OFFENSE_SQL, DIM_DEFENSE_SQL, _DIM_TIME_SQL,
+FACT_PLAYS_SQL = fact_sql(STAGED_UNION_SQL, DIM_GAME_SQL, DIM_OFFENSE_SQL, DIM_DEFENSE_SQL, DIM_TIME_SQL,
                        DIM_POSITION_SQL, DIM_GOAL_SQL)
 
-_STAGED_REPAIRED_SQL = f"""
+STAGED_REPAIRED_SQL = f"""
 SELECT {canon('o.team_name')} AS offense_team_name, o.score AS offense_score,
        {canon('d.team_name')} AS defense_team_name, d.score AS defense_score,
        {canon('pt.name')} AS play_type, q.number AS quarter_number, g.id AS game_id,
@@ -187,27 +188,27 @@ FROM csv_plays
 """
 
 # Every play with all repairs, looked up in the repaired dimensions.
-FACT_PLAYS_REPAIRED_SQL = _fact(_STAGED_REPAIRED_SQL, DIM_GAME_SQL, DIM_OFFENSE_REPAIRED_SQL, DIM_DEFENSE_REPAIRED_SQL,
+FACT_PLAYS_REPAIRED_SQL = fact_sql(STAGED_REPAIRED_SQL, DIM_GAME_SQL, DIM_OFFENSE_REPAIRED_SQL, DIM_DEFENSE_REPAIRED_SQL,
                                 DIM_TIME_REPAIRED_SQL, DIM_POSITION_REPAIRED_SQL, DIM_GOAL_REPAIRED_SQL)
 
 _STAGED_DB_ONLY = f"SELECT * FROM ({STAGED_UNION_SQL}) u WHERE source = 'db'"
-_DIM_GAME_DB_ONLY = f"""
+DIM_GAME_DB_ONLY = f"""
 SELECT CAST(row_number() OVER (ORDER BY game_id) AS BIGINT) AS game_tk, home_team, away_team, game_id, year FROM (
   SELECT CAST(g.id AS VARCHAR) AS game_id, {canon('g.home_team')} AS home_team, {canon('g.away_team')} AS away_team, s.year
   FROM db_game g LEFT JOIN db_season s ON g.season_fk = s.id) x
 """
-_EMPTY_TEAM = "SELECT CAST(NULL AS BIGINT) AS {0}_tk, CAST(NULL AS VARCHAR) AS team, CAST(NULL AS DOUBLE) AS score WHERE false"
-_POSITION_DB_ONLY = """
+EMPTY_TEAM = "SELECT CAST(NULL AS BIGINT) AS {0}_tk, CAST(NULL AS VARCHAR) AS team, CAST(NULL AS DOUBLE) AS score WHERE false"
+DIM_POSITION_DB_ONLY = """
 SELECT CAST(row_number() OVER (ORDER BY side_of_field, yard_line) AS BIGINT) AS position_tk, side_of_field, yard_line FROM (
   SELECT DISTINCT side_of_field, CAST(trunc(yard_line) AS DOUBLE) AS yard_line FROM db_plays
   WHERE side_of_field IS NOT NULL AND yard_line IS NOT NULL) x
 """
-_GOAL_DB_ONLY = """
+DIM_GOAL_DB_ONLY = """
 SELECT CAST(row_number() OVER (ORDER BY yards_to_go, down) AS BIGINT) AS goal_tk, yards_to_go, down FROM (
   SELECT DISTINCT yards_to_go, CAST(trunc(down) AS DOUBLE) AS down FROM db_plays
   WHERE yards_to_go IS NOT NULL AND down IS NOT NULL) x
 """
 
 # The fact built from the database alone (no play file).
-STAR_WITHOUT_CSV_SQL = _fact(_STAGED_DB_ONLY, _DIM_GAME_DB_ONLY, _EMPTY_TEAM.format("offense"),
-                             _EMPTY_TEAM.format("defense"), _DIM_TIME_SQL, _POSITION_DB_ONLY, _GOAL_DB_ONLY)
+STAR_WITHOUT_CSV_SQL = fact_sql(_STAGED_DB_ONLY, DIM_GAME_DB_ONLY, EMPTY_TEAM.format("offense"),
+                             EMPTY_TEAM.format("defense"), DIM_TIME_SQL, DIM_POSITION_DB_ONLY, DIM_GOAL_DB_ONLY)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from py4j.java_gateway import is_instance_of
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from yardline.plans.schema import TableSpec
 
 #: SQL states of a missing table: PostgreSQL, MySQL and H2, Derby.
 MISSING_TABLE_STATES = {"42P01", "42S02", "42X05"}
@@ -51,8 +53,9 @@ class FolderTarget:
     def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
         df.write.mode(mode).parquet(self.path(name))
 
-    def create_if_missing(self, name: str, schema: StructType) -> bool:
-        """Create an empty table with ``schema`` unless one exists; True if created."""
+    def create_if_missing(self, name: str, schema: StructType, keys: TableSpec | None = None) -> bool:
+        """Create an empty table with ``schema`` unless one exists; True if created.
+        Files can't declare keys."""
         if self.exists(name):
             return False
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
@@ -102,22 +105,39 @@ class JdbcTarget:
 
     def read(self, name: str, *, key: str | None = None, partitions: int = 1) -> DataFrame:
         """Read a table whole; with ``key`` and ``partitions`` > 1 the read is
-        split into that many parallel ranges between the key's min and max."""
+        split into that many parallel ranges of about equally many rows.
+
+        Keys may be uneven, so the ranges end at the key's quantiles. Those come
+        from a first read of the key alone, in ranges of equal width."""
+        whole = self._reader().option("dbtable", name)
         if key is None or partitions <= 1:
-            return self._reader().option("dbtable", name).load()
-        bounds = self.query(f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {name}').first()
-        lo, hi = bounds[0], bounds[1]
+            return whole.load()
+        lo, hi = self.query(f'SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {name}').first()
         if lo is None:
-            return self._reader().option("dbtable", name).load()
-        return (
-            self._reader()
-            .option("dbtable", name)
-            .option("partitionColumn", key)
-            .option("lowerBound", str(int(lo)))
-            .option("upperBound", str(int(hi) + 1))
-            .option("numPartitions", str(partitions))
-            .load()
+            return whole.load()
+        keys = (
+            self._reader().option("dbtable", f'(SELECT "{key}" FROM {name}) keys_only').option("partitionColumn", key)
+            .option("lowerBound", str(int(lo))).option("upperBound", str(int(hi) + 1)).option("numPartitions", str(partitions)).load()
         )
+        shares = [i / partitions for i in range(1, partitions)]
+        ends = sorted(set(keys.agg(F.percentile_approx(key, shares, 100 * partitions)).first()[0]))
+        ranges = [f'"{key}" > {a} AND "{key}" <= {b}' for a, b in zip(ends, ends[1:], strict=False)]
+        predicates = [f'"{key}" <= {ends[0]} OR "{key}" IS NULL', *ranges, f'"{key}" > {ends[-1]}']
+        return self.spark.read.jdbc(self.url, name, predicates=predicates, properties=self.properties | {"fetchsize": str(self.fetch_size)})
+
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, such as a change of a table's definition."""
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
 
     def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
         w = df.write.format("jdbc").mode(mode).option("url", self.url).option("dbtable", name)
@@ -126,10 +146,18 @@ class JdbcTarget:
             w = w.option(k, v)
         w.save()
 
-    def create_if_missing(self, name: str, schema: StructType) -> bool:
+    def create_if_missing(self, name: str, schema: StructType, keys: TableSpec | None = None) -> bool:
+        """Create an empty table unless one exists; True if created. With ``keys``
+        it declares their primary key and foreign keys; parents must exist."""
         if self.exists(name):
             return False
+        if keys:
+            schema = StructType([StructField(f.name, f.dataType, f.name != keys.primary_key) for f in schema])
         self.write(self.spark.createDataFrame([], schema), name, mode="ignore")
+        if keys:
+            self.execute(f'ALTER TABLE {name} ADD PRIMARY KEY ("{keys.primary_key}")')
+            for column, parent in keys.foreign_keys:
+                self.execute(f'ALTER TABLE {name} ADD FOREIGN KEY ("{column}") REFERENCES {parent}')
         return True
 
 
@@ -174,7 +202,8 @@ class CatalogTarget:
             w = w.bucketBy(n, column).sortBy(column)
         w.saveAsTable(self.qualified(name))
 
-    def create_if_missing(self, name: str, schema: StructType) -> bool:
+    def create_if_missing(self, name: str, schema: StructType, keys: TableSpec | None = None) -> bool:
+        """As for a folder; catalog tables of files can't declare keys either."""
         if self.exists(name):
             return False
         self.write(self.spark.createDataFrame([], schema), name, mode="ignore")
