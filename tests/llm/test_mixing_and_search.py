@@ -69,6 +69,16 @@ def test_nearest_match_brute_force_with_ties_and_odd_vectors(spark):
         assert [hits[r] for r in range(1, 21)] == [(i, -far) for far, i in want]
 
 
+def test_equally_near_vectors_are_ranked_by_id(spark):
+    # The first two components decide; all else differs but doesn't count.
+    rows = [(i, [3.0, 1.0 + (i % 50 == 0), float(i), float(-i % 17)]) for i in range(900, 0, -1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(-1, [0.7, 0.1, 0.0, 0.0]), (5, [0.0, 3.0, 0.0, 0.0])], table.schema)
+    got = [(r.query_id, r["rank"], r.vec_id) for r in nearest_by_product(table, asked, relax=1.0, least_shards=2).collect()]
+    want = [*range(50, 901, 50), 1, 2, 3, 4, 5, 6]
+    assert sorted(got) == [(-1, i + 1, v) for i, v in enumerate(want[:20])] + [(5, i + 1, v) for i, v in enumerate([v for v in want if v != 5][:20])]
+
+
 def test_relaxed_search_of_a_split_tree_finds_nearly_all():
     rng = np.random.default_rng(3)
     points = rng.normal(size=(3000, 64))

@@ -24,8 +24,10 @@ LEAF_ROWS = 128
 class VantageTree:
     """A vantage-point tree over distinct points, searched for many queries at once."""
 
-    def __init__(self, points: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, points: np.ndarray, seed: int = 0, squares: np.ndarray | None = None) -> None:
+        """``squares``: the points' squared lengths, where they are known exactly."""
         self.points = points
+        self.squares = (points**2).sum(axis=1) if squares is None else squares
         self.rng = np.random.default_rng(seed)
         self.root = self._build(np.arange(len(points)))
 
@@ -40,18 +42,28 @@ class VantageTree:
             return (rows,)
         return vantage, middle, self._build(rows[inside]), self._build(rows[~inside])
 
-    def search(self, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray]:
-        """Squared distances and rows of each query's ``k`` nearest points; -1 pads short lists."""
+    def search(self, queries: np.ndarray, k: int, relax: float, scale: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances and rows of each query's ``k`` nearest points; -1 pads short lists.
+
+        Of equally near points those in the first rows are taken. Queries are
+        divided by ``scale``, after their products with the points are taken, so
+        points with equal products are equally near."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), -1)
         home = np.full(len(queries), -1)  # first row of the leaf that a query was led to
-        lengths, asked = (self.points**2).sum(axis=1), (queries**2).sum(axis=1)
+        scale = np.broadcast_to(scale, len(queries))
+        raw, queries = queries, queries / scale[:, None]
+        asked = (queries**2).sum(axis=1)
 
         def compare(rows: np.ndarray, active: np.ndarray) -> None:
-            near = lengths[rows] - 2 * queries[active] @ self.points[rows].T + asked[active, None]
+            near = self.squares[rows] - 2 * (raw[active] @ self.points[rows].T / scale[active, None]) + asked[active, None]
+            closer = near.min(axis=1) <= best[active].max(axis=1)
+            active, near = active[closer], near[closer]
             both = np.hstack([best[active], near])
             names = np.hstack([found[active], np.broadcast_to(rows, near.shape)])
-            keep = np.argpartition(both, k - 1, axis=1)[:, :k]
+            last = np.partition(both, k - 1, axis=1)[:, k - 1, None]
+            turn = np.where(both < last, -1, np.where(both == last, names, len(self.points)))
+            keep = np.argpartition(turn, k - 1, axis=1)[:, :k]
             best[active] = np.take_along_axis(both, keep, axis=1)
             found[active] = np.take_along_axis(names, keep, axis=1)
 
@@ -86,16 +98,20 @@ class VantageTree:
 
 def _search_shard(shard: pd.DataFrame, queries: pd.DataFrame, k: int, relax: float) -> pd.DataFrame:
     """Each query's best ``k`` rows of one shard. Equal vectors are one point with its least ids."""
-    vectors = np.stack(shard["vector"].to_numpy())
-    points, point_of = np.unique(vectors, axis=0, return_inverse=True)
-    by_point = np.lexsort([shard["vec_id"].to_numpy(), point_of])
-    starts = np.searchsorted(point_of[by_point], np.arange(len(points) + 1))
-    ids = shard["vec_id"].to_numpy()[by_point]
-    lengths = (points**2).sum(axis=1)
-    level = np.column_stack([points, np.sqrt(np.maximum(lengths.max() - lengths, 0))])
+    shard = shard.sort_values("vec_id", ignore_index=True)
+    vectors, ids = np.stack(shard["vector"].to_numpy()), shard["vec_id"].to_numpy()
+    _, first, point_of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    in_order = np.argsort(first)  # of the points' least ids, as equally near points are taken in this order
+    points = vectors[first[in_order]]
+    point_of = np.argsort(in_order)[point_of]
+    by_point = np.argsort(point_of, kind="stable")
+    starts, ids = np.searchsorted(point_of[by_point], np.arange(len(points) + 1)), ids[by_point]
+    squares = (points**2).sum(axis=1)
+    level = np.column_stack([points, np.sqrt(np.maximum(squares.max() - squares, 0))])
     asked = np.stack(queries["vector"].to_numpy())
-    asked_level = np.column_stack([asked / np.linalg.norm(asked, axis=1, keepdims=True), np.zeros(len(asked))])
-    _, found = VantageTree(level).search(asked_level, min(k + 1, len(points)), relax)
+    asked_level = np.column_stack([asked, np.zeros(len(asked))])
+    tree = VantageTree(level, squares=np.full(len(points), squares.max()))
+    _, found = tree.search(asked_level, min(k + 1, len(points)), relax, np.linalg.norm(asked, axis=1))
     out_ids, out_scores = [], []
     for own, vector, rows in zip(queries["vec_id"], asked, found, strict=True):
         rows = rows[rows >= 0]
@@ -143,7 +159,8 @@ def nearest_by_product(
 
     def spread(frame: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         """Deal rows evenly over ``parts`` by position and send each to all parts of the other side."""
-        dealt = frame.withColumn(own, F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+        start = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(parts))  # else small partitions fill the first parts only
+        dealt = frame.withColumn(own, F.pmod(F.monotonically_increasing_id() + start, F.lit(parts)))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
     def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
