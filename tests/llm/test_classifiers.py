@@ -78,6 +78,18 @@ def test_grammar_weighs_clauses():
     assert model.evidence("slumpish idiots") == model.evidence(None) == model.evidence("") == 0.0
 
 
+def test_threats_need_a_target(documents):
+    # Made-up insults and threats for the test.
+    model = train_toxicity(documents().limit(0), documents().limit(0).withColumn("toxic", F.lit(1)))
+    assert model.evidence("You idiots!") > model.evidence("Idiots!") > 0
+    assert model.evidence("kill the lights") == model.evidence("the killing of time") == model.evidence("you hurt") == 0.0
+    assert model.evidence("I am killing you") > model.evidence("Idiots!")
+    assert model.evidence("te voy a matar") > 0 and model.evidence("ich werde dich töten") > 0
+    assert model.evidence("I don’t want to kill you") == model.evidence("I don't want to kill you")
+    assert model.evidence("I won’t hurt you") < model.evidence("I will hurt you")
+    assert model.evidence("he said: nothing. she wrote I will hurt you") < model.evidence("I will hurt you")
+
+
 def test_odd_rows(odd_documents):
     n = odd_documents.count()
     languages = predict_languages(odd_documents, train_language_model(odd_documents, per_language=5)).select("doc_id", "language.*")

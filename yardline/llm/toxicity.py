@@ -1,16 +1,19 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Three layers of weighted automata work on a text:
+Small weighted transducers read the words of each clause in step:
 
-1. A lexicon automaton finds insults and threats by how words begin. It joins
-   the word lists below with word beginnings learned from labelled texts.
-2. Small transducers read the words of each clause in step: one follows
-   negations, one reported speech, one the person a clause is aimed at. Each
-   turns the weight of what it hears up or down; their product weighs a match.
-3. A clause scores what its matches weigh together, up to a limit, and the
-   text's score is a logistic function of its clauses' scores.
+1. The insult transducer finds words by how they begin. Its lexicon joins the
+   list below with word beginnings learned from labelled texts.
+2. The threat transducer waits, after a word of violence, for the person it is
+   aimed at (or, where the language puts it there, remembers that person), and
+   only then has a match.
+3. Three more follow negations, reported speech and whom the clause addresses.
+   Each turns the weight of a match up or down.
 
-Texts without a match in the lexicon never reach the second layer.
+A clause scores what its matches weigh together, up to a limit, and the text's
+score is a logistic function of its clauses' scores.
+
+Texts in which no listed word begins are not read word by word.
 """
 
 from __future__ import annotations
@@ -29,18 +32,23 @@ from yardline.llm.samples import fold, labelled_texts
 from yardline.sources.tables import read_table
 from yardline.workspace import materialize
 
-#: Common insults and threats of four languages, as whole words with their weights.
+#: How common insults and words of violence begin in four languages.
 INSULTS = (
-    "idiot moron loser scum trash clown stupid pathetic worthless disgusting imbecile coward "
-    "idiota estúpido imbécil basura asqueroso idiote stupide minable ordure dégoûtant trottel dummkopf abschaum widerlich"
+    "idiot moron loser scum trash clown stupid pathetic worthless disgust imbecil coward "
+    "estúpid imbécil basura asqueros minable ordure dégoûtan trottel dummkopf abschaum widerlich"
 ).split()
-THREATS = "kill destroy hurt strangle matar destruir tuer détruire töten umbringen vernichten".split()
+VIOLENCE = "kill destroy hurt strangl murder matar destrui destroz tuer détrui töte umbring vernicht".split()
+
+#: Whom violence is aimed at, as said after the word for it and before it.
+OBJECTS = frozenset("you him her them us me te os vous toi lui dich euch ihn sie".split())
+EARLY_OBJECTS = frozenset("te os vous dich euch ihn".split())
 
-#: Words that steer the transducers of the second layer.
-NEGATIONS = frozenset("not never isn't aren't wasn't don't doesn't nunca jamás jamais nicht kein keine niemals".split())
+#: Words that steer the other transducers.
+NEGATIONS = frozenset("not never isn't aren't wasn't don't doesn't won't can't nunca jamás jamais nicht kein keine niemals".split())
 SPEECH = frozenset("said says wrote claimed called quoted dijo escribió déclaré écrit dit sagte schrieb behauptete".split())
 TARGETS = frozenset("you your you're he she they tú usted ustedes tu vous toi du ihr sie".split())
 
+INSULT_WEIGHT, THREAT_WEIGHT = 1.0, 1.5
 WORDS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_ENDS = re.compile(r"[.!?;:\n]+")
 LONGEST_STEM = 9
@@ -59,25 +67,43 @@ class Transducer:
         return max(0, state - 1), self.factor if state else 1.0
 
 
+class ThreatTransducer:
+    """Has a match when a word of violence and the person it is aimed at are near each other."""
+
+    def __init__(self, reach: int = 3) -> None:
+        self.reach = reach
+
+    def step(self, state: tuple[int, int], word: str) -> tuple[tuple[int, int], float]:
+        """The next state (words for which violence and an early object are remembered) and the weight of a match."""
+        violent, aimed = state
+        if word.startswith(tuple(VIOLENCE)):
+            return (self.reach, 0), THREAT_WEIGHT if aimed else 0.0
+        if violent and word in OBJECTS:
+            return (0, 0), THREAT_WEIGHT
+        return (max(0, violent - 1), self.reach if word in EARLY_OBJECTS else max(0, aimed - 1)), 0.0
+
+
 #: Negated matches count less, reported ones less still, and those aimed at a person more.
-GRAMMAR = (Transducer(NEGATIONS, 2, 0.6), Transducer(SPEECH, 12, 0.5), Transducer(TARGETS, 6, 1.3))
+GRAMMAR = (Transducer(NEGATIONS, 3, 0.6), Transducer(SPEECH, 12, 0.5), Transducer(TARGETS, 6, 1.3))
+THREATS = ThreatTransducer()
 
 
-def clause_weight(words: list[str], weights: dict[int, float], most: float = 3.0) -> float:
-    """Run the grammar over one clause; ``weights`` holds the lexicon's matches by word position."""
-    states, total = [0] * len(GRAMMAR), 0.0
+def clause_weight(words: list[str], insults: dict[int, float], most: float = 3.0) -> float:
+    """Run the grammar over one clause; ``insults`` holds the weights of its insults by word position."""
+    states, threat, total = [0] * len(GRAMMAR), (0, 0), 0.0
     for i, word in enumerate(words):
         scale = 1.0
         for t, transducer in enumerate(GRAMMAR):
             states[t], factor = transducer.step(states[t], word)
             scale *= factor
-        total += weights.get(i, 0.0) * scale
+        threat, menace = THREATS.step(threat, word)
+        total += (insults.get(i, 0.0) + menace) * scale
     return min(total, most)
 
 
 @dataclass
 class ToxicityModel:
-    """Lexicon entries (a word, or its beginning followed by ``*``) with weights, and the logistic curve."""
+    """Insults (a word, or its beginning followed by ``*``) with weights, and the logistic curve."""
 
     lexicon: dict[str, float]
     slope: float = 2.0
@@ -89,7 +115,7 @@ class ToxicityModel:
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for entry in self.lexicon:
+        for entry in [*self.lexicon, *VIOLENCE]:
             found.add_word(entry.rstrip("*"), entry)
         found.make_automaton()
         return found
@@ -100,15 +126,15 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> float:
         """The summed scores of a text's clauses."""
-        lowered = (text or "").lower()
-        if not self.lexicon or next(self.automaton.iter(lowered), None) is None:
+        lowered = (text or "").lower().replace("’", "'")
+        if next(self.automaton.iter(lowered), None) is None:
             return 0.0
         total = 0.0
         for clause in CLAUSE_ENDS.split(lowered):
             words = WORDS.findall(clause)
-            weights = {i: weight for i, word in enumerate(words) if (weight := self._word_weight(word))}
-            if weights:
-                total += clause_weight(words, weights)
+            insults = {i: weight for i, word in enumerate(words) if (weight := self._word_weight(word))}
+            if insults or any(word.startswith(tuple(VIOLENCE)) for word in words):
+                total += clause_weight(words, insults)
         return total
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
@@ -151,7 +177,7 @@ def _learn_stems(sample: DataFrame, evidence: float, least_share: float) -> dict
         if not stem.endswith("*") or not same:
             longest[stem] = support[stem]
     heads = {s.rstrip("*") for s in longest if s.endswith("*")}
-    return {s: 1.0 for s in longest if not any(s[:n] in heads for n in range(3, len(s.rstrip("*"))))}
+    return {s: INSULT_WEIGHT for s in longest if not any(s[:n] in heads for n in range(3, len(s.rstrip("*"))))}
 
 
 def train_toxicity(
@@ -163,7 +189,7 @@ def train_toxicity(
     lists and the default curve stand alone.
     """
     sample = materialize(labelled_texts(docs, labels, "toxic", per_class), "toxicity-sample")
-    model = ToxicityModel({word: 1.0 for word in [*INSULTS, *THREATS]} | _learn_stems(sample, evidence, least_share))
+    model = ToxicityModel({f"{word}*": INSULT_WEIGHT for word in INSULTS} | _learn_stems(sample, evidence, least_share))
     weigh = F.pandas_udf(lambda texts: texts.map(model.evidence), "double")
     rows = sample.select("toxic", weigh("text").alias("evidence")).toPandas()
     if rows["toxic"].nunique() == 2:
