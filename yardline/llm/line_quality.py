@@ -61,9 +61,8 @@ class LineField:
         """
         order = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
         longest = len(lines[order[0]]) if lines else 0
-        running = [sum(len(lines[i]) > t for i in order) for t in range(longest)] if longest < 64 else None
         sizes = np.array([len(lines[i]) for i in order])
-        alive = running or [int(np.searchsorted(-sizes, -t, side="left")) for t in range(longest)]
+        alive = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(longest)]  # chains that reach line t
         scores = [lines[i] @ self.weights for i in order]
         step = np.exp(self.transitions)
         local, forward = [], []
@@ -88,14 +87,15 @@ class LineField:
         back = np.argsort(order)
         return [out[i] for i in back], expected
 
+    def means(self, measured: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+        """The mean probability of each text's lines (features, lengths), weighted by length; 0 without a line."""
+        chains, _ = self.marginals([with_neighbours(rows) for rows, _ in measured])
+        return [float(p @ size / size.sum()) if len(p) else 0.0 for p, (_, size) in zip(chains, measured, strict=True)]
+
     def document_means(self, texts: list[str | None]) -> np.ndarray:
-        """The mean probability of each text's lines, weighted by length; 0 without a line."""
-        means = []
-        for start in range(0, len(texts), 512):
-            measured = [line_features(t) for t in texts[start : start + 512]]
-            chains, _ = self.marginals([with_neighbours(rows) for rows, _ in measured])
-            means.extend(float(p @ size / size.sum()) if len(p) else 0.0 for p, (_, size) in zip(chains, measured, strict=True))
-        return np.array(means, dtype=float)
+        """The weighted mean probability of each text's lines."""
+        parts = [self.means([line_features(t) for t in texts[start : start + 512]]) for start in range(0, len(texts), 512)]
+        return np.array([mean for part in parts for mean in part], dtype=float)
 
     def score(self, means: np.ndarray) -> np.ndarray:
         """Document means as scores from 0 to 1."""
@@ -103,13 +103,14 @@ class LineField:
 
 
 def fit_line_field(
-    texts: list[str], good: np.ndarray, rounds: int = 150, rate: float = 0.3, ridge: float = 1e-4, threshold: float = 0.3
+    measured: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, rounds: int = 150, rate: float = 0.3, ridge: float = 1e-4, threshold: float = 0.3
 ) -> LineField:
     """Maximise the likelihood of the line labels by gradient steps; both labels weigh the same.
 
+    ``measured`` holds the ``line_features`` of each document, ``good`` its label.
     The documents' curve passes ``threshold`` halfway between the two labels' means.
     """
-    chains = [(with_neighbours(rows), label) for (rows, _), label in zip(map(line_features, texts), good, strict=True) if len(rows)]
+    chains = [(with_neighbours(rows), label) for (rows, _), label in zip(measured, good, strict=True) if len(rows)]
     field = LineField(np.zeros(3 * LINE_FEATURES), np.zeros((2, 2)))
     moments = [np.zeros_like(field.weights), np.zeros_like(field.transitions)]
     groups = [[lines for lines, label in chains if label == wanted] for wanted in (0, 1)]
@@ -127,7 +128,7 @@ def fit_line_field(
             moments[i] = 0.9 * moments[i] + 0.1 * change**2
         field.weights = field.weights + pace * ascent / (np.sqrt(moments[0]) + 1e-3)
         field.transitions = np.clip(field.transitions + pace * moves / (np.sqrt(moments[1]) + 1e-3), -3, 3)
-    means = field.document_means(texts)
+    means = np.array(field.means(measured))
     border = (np.quantile(means[good == 0], 0.95) + np.quantile(means[good == 1], 0.02)) / 2
     field.centre = float(border - np.log(threshold / (1 - threshold)) / field.slope)
     return field
@@ -136,12 +137,21 @@ def fit_line_field(
 def train_line_field(docs: DataFrame, labels: DataFrame, per_class: int = 600) -> LineField | None:
     """Fit on about ``per_class`` documents of each label in ``labels`` (doc_id, quality: 0 or 1).
 
-    Null texts and labels are not used. Without rows of both labels there is no model.
+    Null texts and labels are not used. Without rows of both labels there is no
+    model. Lines are measured where the texts are; the driver gets their features only.
     """
-    rows = labelled_texts(docs, labels, "quality", per_class).toPandas().sort_values("doc_id")
+
+    @F.pandas_udf("features binary, lengths binary")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[part.astype(np.float32).tobytes() for part in line_features(t)] for t in texts], columns=["features", "lengths"])
+
+    sample = labelled_texts(docs, labels, "quality", per_class).select("doc_id", "quality", measure("text").alias("lines"))
+    rows = sample.select("doc_id", "quality", "lines.*").toPandas().sort_values("doc_id")
     if rows["quality"].nunique() < 2:
         return None
-    return fit_line_field(rows["text"].tolist(), rows["quality"].to_numpy())
+    numbers = [[np.frombuffer(part, np.float32).astype(float) for part in rows[c]] for c in ("features", "lengths")]
+    measured = [(features.reshape(-1, LINE_FEATURES), lengths) for features, lengths in zip(*numbers, strict=True)]
+    return fit_line_field(measured, rows["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: LineField | None, threshold: float = 0.3) -> DataFrame:

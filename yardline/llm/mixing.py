@@ -190,9 +190,9 @@ def mix_documents(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix of 150% of all words takes from every document."""
+    """What a mix of 150% of all words takes from every document, and the shards it goes to."""
     sized, mix = plan_mix(read_table(spark, folder, "documents"))
-    copies = mix.draws.groupBy("source_no", "block").agg(F.count("*").alias("copies"))
+    copies = mix.draws.groupBy("source_no", "block").agg(F.count("*").alias("copies"), F.sort_array(F.collect_list("shard")).alias("shards"))
     placed = in_blocks(sized, mix.sources, F.col("place")).join(copies, ["source_no", "block"], "left")
     taken = F.col("size") * F.coalesce("copies", F.lit(0))
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
