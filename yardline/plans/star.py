@@ -14,8 +14,8 @@ Two sets of rules share the same builders:
 * **repaired rules** canonicalize both sources, keep doubles untruncated, drop
   null members on both sides and extend the time grid to overtime.
 
-Every lookup is a left join on a dimension whose exact size is known from its
-numbering step; it is broadcast only when that size is within the limit.
+Every lookup is a left join on a stored dimension; Spark broadcasts it if its
+measured size allows that, and splits skewed partitions otherwise.
 """
 
 from __future__ import annotations
