@@ -36,6 +36,22 @@ def db_foreign_key_findings(db: dict[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def _missing_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """Non-null fact keys that no dimension row has, from one pass over the fact."""
+    links = STAR["fact_plays"].foreign_keys
+    rows = tables["fact_plays"].select(*[key for key, _ in links])
+    for key, dim in links:
+        known = tables[dim].select(F.col(STAR[dim].primary_key).alias(f"_{key}")).distinct()
+        rows = rows.join(known, F.col(key) == F.col(f"_{key}"), "left")
+    misses = F.array(*[
+        F.when(F.col(key).isNotNull() & F.col(f"_{key}").isNull(), F.struct(F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("value")))
+        for key, _ in links
+    ])
+    return rows.select(F.inline(F.array_compact(misses))).groupBy("column_name", "value").agg(F.count("*").alias("occurrences")).select(
+        F.lit("fact_plays").alias("table_name"), "column_name", "value", F.lit("dangling reference").alias("problem"), "occurrences"
+    )
+
+
 def star_findings(tables: dict[str, DataFrame]) -> DataFrame:
     """Null or repeated surrogate keys, and fact keys with no dimension row."""
     frames = []
@@ -51,18 +67,7 @@ def star_findings(tables: dict[str, DataFrame]) -> DataFrame:
                 F.col("occurrences").cast("bigint"),
             )
         )
-    fact = tables["fact_plays"]
-    for fk, dim in STAR["fact_plays"].foreign_keys:
-        dangling = dangling_references(fact, "fact_plays", fk, tables[dim], STAR[dim].primary_key, child_key="fact_plays_tk")
-        frames.append(
-            dangling.groupBy("fk_value").agg(F.count(F.lit(1)).alias("occurrences")).select(
-                F.lit("fact_plays").alias("table_name"),
-                F.lit(fk).alias("column_name"),
-                F.col("fk_value").alias("value"),
-                F.lit("dangling reference").alias("problem"),
-                F.col("occurrences").cast("bigint"),
-            )
-        )
+    frames.append(_missing_members(tables))
     return union_all(frames)
 
 
