@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from yardline.llm.components import connected_components
+from yardline.llm.components import connected_components, join_hubs
 from yardline.llm.simhash import fingerprint_links, keep_one_per_group, near_duplicate_groups, text_fingerprint
 
 
@@ -53,12 +53,13 @@ def test_groups_match_all_pairs(spark, documents):
     assert len(set(got.values())) < len(got)
 
 
-def test_links_reach_every_pair_within_the_radius(spark):
+@pytest.mark.parametrize("row_tiles", [1, 16])
+def test_links_reach_every_pair_within_the_radius(spark, row_tiles):
     rng = np.random.default_rng(1)
     centres = rng.integers(-(2**62), 2**62, 20)
     near = [int(c) ^ (1 << int(rng.integers(63))) ^ (1 << int(rng.integers(63))) for c in np.repeat(centres, 10)]
     values = sorted({*map(int, centres), *near})
-    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 2, tile_rows=4)
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 2, tile_rows=4, row_tiles=row_tiles)
     got = {r.node: r.component for r in connected_components(links).collect()}
     want = brute_components(values, lambda a, b: ((a ^ b) & (2**64 - 1)).bit_count() <= 2)
     assert {v: got.get(v, v) for v in values} == want
@@ -70,6 +71,15 @@ def test_long_chain_and_star_are_whole(spark):
     assert got == {i: 0 for i in range(1, 201)} | {1000 + i: 500 for i in range(300)}
 
 
+def test_hub_and_small_keys_join_alike(spark):
+    rows = spark.range(6000).selectExpr("if(id < 3000, 0, id) as k", "id as v")  # half of all rows share one key
+    keyed = rows.groupBy("k").count().selectExpr("k", "k * 2 as double", "count as size")
+    got = join_hubs(rows, keyed, "k")
+    assert got.columns == ["k", "v", "double"]
+    assert sorted(map(tuple, got.collect())) == [(k, v, 2 * k) for v in range(6000) for k in [0 if v < 3000 else v]]
+    assert join_hubs(rows.limit(0), keyed.limit(0), "k").count() == 0
+
+
 def test_odd_rows(odd_documents):
     groups = near_duplicate_groups(odd_documents).collect()
     assert len(groups) == odd_documents.count()

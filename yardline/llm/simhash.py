@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yardline.llm.components import connected_components
+from yardline.llm.components import connected_components, join_hubs
 from yardline.sources.tables import read_table
 from yardline.workspace import materialize
 
@@ -90,19 +90,20 @@ def _tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nd
     return values[linked], values[root[linked]]
 
 
-def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 1024) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 1024, row_tiles: int = 16) -> DataFrame:
     """(a, b): links whose components are those of all pairs within ``radius`` bits.
 
     ``distinct`` holds each fingerprint once. Cells of equal block counts are
     cut into tiles of about ``tile_rows``; there are at most 17^4 cells, so
-    their sizes are a bounded table.
+    their sizes are a bounded table. The tiles of a crowded cell are met in
+    groups of ``row_tiles``, each group in a task of its own.
     """
     counts = [
         F.bit_count(F.shiftrightunsigned("fingerprint", BLOCK_BITS * i).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)))
         for i in range(BLOCKS)
     ]
     placed = distinct.select("fingerprint", F.array(*counts).alias("cell"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    sizes = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles")), "simhash-cells")
     tiles = materialize(
         placed.join(F.broadcast(sizes), "cell")
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).alias("tile"))
@@ -114,7 +115,10 @@ def fingerprint_links(distinct: DataFrame, radius: int, tile_rows: int = 1024) -
         F.col("tile").alias("left_tile"), F.col("cell").alias("left_cell"), F.col("values").alias("left_values"),
         F.explode(steps).alias("step"),
     ).withColumn("cell", F.zip_with("left_cell", "step", lambda x, y: x + y))
-    pairs = reach.join(tiles, "cell").where(
+    last_group = F.floor((F.col("tiles") - 1) / row_tiles)
+    reach = reach.join(F.broadcast(sizes), "cell").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), last_group)))
+    grouped = tiles.withColumn("group", F.floor(F.col("tile") / row_tiles))
+    pairs = reach.join(grouped, ["cell", "group"]).where(
         (F.col("left_cell") != F.col("cell")) | (F.col("left_tile") <= F.col("tile"))
     ).select("left_values", "values")
 
@@ -145,11 +149,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     prints = materialize(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     components = connected_components(fingerprint_links(distinct.select("fingerprint"), radius))
-    named = distinct.join(components, distinct.fingerprint == components.node, "left").select(
+    named = materialize(distinct.join(components, distinct.fingerprint == components.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = materialize(named.join(groups, "component").select("fingerprint", "component", "component_id"), "simhash-labels")
+    ), "simhash-components")
+    groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
+    labels = materialize(join_hubs(named, groups, "component").select("fingerprint", "component", "component_id"), "simhash-labels")
     return prints.join(labels, "fingerprint").select("doc_id", "text_key", "fingerprint", "component", "component_id")
 
 
