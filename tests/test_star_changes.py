@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_for, rows_of
+from yardline.operators.concurrent import run_all
 from yardline.operators.validate import multiset_differences
 from yardline.plans import clean, jobs
 from yardline.plans.corrections import replace_delivered_games
@@ -24,6 +25,12 @@ def test_one_changed_and_one_doubled_row_are_found(spark):
     assert multiset_differences(first, first.repartition(5), ["a", "b", "c"]).count() == 0
 
 
+def test_tables_written_at_the_same_time_are_all_published(spark):
+    target = VersionedTarget(spark, new_folder(spark, "t-threads"))
+    run_all({f"t{i}": (lambda i=i: target.write(spark.range(i), f"t{i}", mode="overwrite")) for i in range(5)})
+    assert [VersionedTarget(spark, target.root).read(f"t{i}").count() for i in range(5)] == list(range(5))
+
+
 def test_append_and_rebuild_differ_as_sql_says(spark, small_dir):
     assert_same(append_vs_rebuild(spark, small_dir), duck_for(small_dir), APPEND_VS_REBUILD_SQL)
 

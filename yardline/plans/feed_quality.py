@@ -20,13 +20,12 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def repeated_lines(raw: DataFrame) -> DataFrame:
     """Lines whose every field (all but the line number) equals the previous
-    line's, null equal to null: (row_id, previous_row_id)."""
-    paired = with_previous(raw.select(*RAW_COLUMNS), "line_no", _CONTENT)
-    same = None
-    for c in _CONTENT:
-        eq = F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-        same = eq if same is None else same & eq
-    return paired.where(F.col("prev_line_no").isNotNull() & same).select(
+    line's, null equal to null: (row_id, previous_row_id).
+
+    Lines are compared by a digest of their fields, so no text is shuffled."""
+    content = F.unhex(F.sha2(F.to_json(F.struct(*_CONTENT)), 256)).alias("content")
+    paired = with_previous(raw.select("line_no", content), "line_no", ["content"])
+    return paired.where(F.col("content") == F.col("prev_content")).select(
         F.col("line_no").cast("bigint").alias("row_id"), F.col("prev_line_no").cast("bigint").alias("previous_row_id")
     )
 

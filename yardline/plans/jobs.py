@@ -104,10 +104,12 @@ def star_report(target: FolderTarget | JdbcTarget) -> DataFrame:
 
 def build_and_write_star(sources: Sources, target: FolderTarget | JdbcTarget, *, repaired: bool = False) -> DataFrame:
     """Build the star once (each dimension materialized and reused by the
-    fact) and write its seven tables, replacing earlier copies."""
+    fact) and write its seven tables, replacing earlier copies: the dimensions
+    at the same time, then the fact."""
     built = star_plans.build_star(sources, repaired=repaired)
-    for name in STAR_ORDER:
-        target.write(built.df(name), name, mode="overwrite")
+    *dimensions, fact = STAR_ORDER
+    run_all({name: (lambda name=name: target.write(built.df(name), name, mode="overwrite")) for name in dimensions})
+    target.write(built.df(fact), fact, mode="overwrite")
     return star_report(target)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,15 @@ from yardline.plans.schema import TableSpec
 class VersionedTarget:
     """Tables under ``root`` with the verbs of the other load targets.
 
-    Writes outside ``publishing`` are published one by one. One writer at a time;
-    any number of readers. Files of earlier versions stay until they are removed
+    Writes outside ``publishing`` are published one by one, also if threads of
+    one job make them at the same time. One job writes at a time; any number read. Files of earlier versions stay until they are removed
     by whoever keeps the folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._staged: dict[str, list[str]] | None = None
+        self._alone = Lock()  # held while a write is published by itself
 
     def _published(self) -> tuple[int, dict[str, list[str]]]:
         """The latest version's number, and the folders that hold each table."""
@@ -65,10 +67,14 @@ class VersionedTarget:
         return self.spark.read.parquet(*self._tables()[name])
 
     def write(self, df: DataFrame, name: str, mode: str = "append") -> None:
-        if self._staged is None:
-            with self.publishing():
-                self.write(df, name, mode)
-            return
+        with self._alone:
+            if self._staged is None:
+                with self.publishing():
+                    self._stage(df, name, mode)
+                return
+        self._stage(df, name, mode)
+
+    def _stage(self, df: DataFrame, name: str, mode: str) -> None:
         path = f"{self.root}/data/{name}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
         self._staged[name] = [path] if mode == "overwrite" else [*self._staged.get(name, []), path]
