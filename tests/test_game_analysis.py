@@ -27,6 +27,13 @@ def test_first_after_crosses_ranges(spark, parts):
     assert got == {at: next((v for g2, _, v in rows[at + 1 :] if g2 == g and v is not None), None) for g, at, _ in rows}
 
 
+def test_first_after_reads_a_large_group_once(spark):
+    """A window that reaches to the end of its group is read anew for every row."""
+    ordered = in_group_order(spark.range(10).select(F.lit(1).alias("g"), "id"), ["g"], [F.col("id").asc()])
+    plan = first_after(ordered, ["g"], F.col("id"), "next")._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", ["drive_summary", "player_seasons", "expected_points"])
 def test_analysis_matches_sql(spark, scale, name):

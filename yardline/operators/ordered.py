@@ -70,21 +70,23 @@ def first_after(ordered: DataFrame, groups: list[str], value: Column, name: str)
     """``ordered`` (from ``in_group_order``) with ``name`` = the first non-null
     ``value`` among the rows after each row in its group; null if there is none.
 
-    Each range is scanned on its own. What a group's later ranges begin with is
+    Each range is scanned on its own, from its end: the window then grows by a
+    row at a time, where one that reaches to the end of the group would be read
+    anew for every row. What a group's later ranges begin with is
     carried over in a small table: only the groups at a range's two ends can
     span ranges, so it has at most two rows for each range."""
     rows = ordered.withColumn("_yl_v", value)
-    after = Window.partitionBy(_PART, *groups).orderBy(_POS).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(_PART, *groups).orderBy(F.col(_POS).desc()).rowsBetween(Window.unboundedPreceding, -1)
     heads = rows.groupBy(_PART, *groups).agg(F.min_by("_yl_v", F.when(F.col("_yl_v").isNotNull(), F.col(_POS))).alias("_yl_head"))
-    later = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*groups).orderBy(F.col(_PART).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        heads.withColumn("_yl_carry", F.first("_yl_head", ignorenulls=True).over(later)).where("_yl_carry is not null")
+        heads.withColumn("_yl_carry", F.last("_yl_head", ignorenulls=True).over(later)).where("_yl_carry is not null")
         .select(F.col(_PART).alias("_yl_cpart"), *[F.col(g).alias(f"_yl_c_{g}") for g in groups], "_yl_carry")
     )
     same = F.col(_PART) == F.col("_yl_cpart")
     for g in groups:
         same = same & F.col(g).eqNullSafe(F.col(f"_yl_c_{g}"))
-    scanned = rows.withColumn("_yl_inside", F.first("_yl_v", ignorenulls=True).over(after))
+    scanned = rows.withColumn("_yl_inside", F.last("_yl_v", ignorenulls=True).over(after))
     return scanned.join(F.broadcast(carried), same, "left").select(
         *ordered.columns, F.coalesce("_yl_inside", "_yl_carry").alias(name)
     )

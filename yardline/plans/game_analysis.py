@@ -21,16 +21,15 @@ from yardline.workspace import materialize
 GROUP = ["game_id", "first_team", "second_team"]
 
 
-def distinct_lines(raw: DataFrame, columns: list[Column]) -> DataFrame:
-    """Lines that differ in more than their number, at the smallest ``line_no``, with ``columns`` of them.
+def distinct_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines that differ in more than their number, at the smallest ``line_no``, with ``columns`` as delivered.
 
     Lines are compared by two 64-bit hashes of all their fields, so long
     descriptions are read but never shuffled."""
     fields = [F.coalesce(F.col(c), F.lit("\\0")) for c in RAW_COLUMNS if c != "line_no"]
     keys = [F.xxhash64(*fields).alias("_h1"), F.xxhash64(F.lit(1), *fields).alias("_h2")]
     picked = raw.select(F.col("line_no").cast("bigint").alias("line_no"), *columns, *keys)
-    others = [c for c in picked.columns if c != "line_no"]
-    return picked.groupBy(*others).agg(F.min("line_no").alias("line_no")).drop("_h1", "_h2")
+    return picked.groupBy("_h1", "_h2", *columns).agg(F.min("line_no").alias("line_no")).drop("_h1", "_h2")
 
 
 # Drives --------------------------------------------------------------------------
@@ -46,11 +45,13 @@ def summarize_drives(raw: DataFrame) -> DataFrame:
         return canonical(present(F.col(name))).alias(name)
 
     lines = distinct_lines(raw, [
-        parse_long(present(F.col("game_id"))).alias("game_id"), parse_int(present(F.col("drive"))).alias("drive"),
-        parse_int(present(F.col("time_secs"))).alias("secs"), code("posteam"), code("defensive_team"),
-        parse_double(present(F.col("pos_team_score"))).alias("pos_score"), parse_double(present(F.col("def_team_score"))).alias("def_score"),
-        parse_double(present(F.col("down"))).isNotNull().alias("is_play"), parse_int(present(F.col("yards_gained"))).alias("yards"),
-    ]).where("game_id is not null and drive is not null and secs is not null")
+        "game_id", "drive", "time_secs", "posteam", "defensive_team", "pos_team_score", "def_team_score", "down", "yards_gained",
+    ]).select(
+        "line_no", parse_long(F.col("game_id")).alias("game_id"), parse_int(F.col("drive")).alias("drive"),
+        parse_int(F.col("time_secs")).alias("secs"), code("posteam"), code("defensive_team"),
+        parse_double(F.col("pos_team_score")).alias("pos_score"), parse_double(F.col("def_team_score")).alias("def_score"),
+        parse_double(F.col("down")).isNotNull().alias("is_play"), parse_int(F.col("yards_gained")).alias("yards"),
+    ).where("game_id is not null and drive is not null and secs is not null")
     lines = materialize(lines.withColumn("at", F.struct((-F.col("secs")).alias("clock"), "line_no")), "drive-lines")
     drives = lines.groupBy("game_id", "drive").agg(
         F.min_by("posteam", F.when(F.col("posteam").isNotNull(), F.col("at"))).alias("team"),
@@ -84,10 +85,10 @@ def player_totals(raw: DataFrame) -> DataFrame:
         stripped = strip_spaces(present(F.col(column)))
         return F.when(stripped != "", stripped).alias(column)
 
-    lines = distinct_lines(raw, [
-        parse_int(present(F.col("season"))).alias("season"), canonical(present(F.col("posteam"))).alias("team"),
-        name("passer"), name("rusher"), F.coalesce(parse_int(present(F.col("yards_gained"))), F.lit(0)).alias("yards"),
-    ])
+    lines = distinct_lines(raw, ["season", "posteam", "passer", "rusher", "yards_gained"]).select(
+        parse_int(F.col("season")).alias("season"), canonical(present(F.col("posteam"))).alias("team"),
+        name("passer"), name("rusher"), F.coalesce(parse_int(F.col("yards_gained")), F.lit(0)).alias("yards"),
+    )
     roles = F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("player")) for r in ("passer", "rusher")])
     named = lines.select("season", "team", "yards", F.inline(roles)).where("player is not null")
     return named.groupBy("season", "team", "player").agg(*[
@@ -109,7 +110,7 @@ def scored_plays(raw: DataFrame) -> DataFrame:
     ``first_team`` and ``second_team`` are the two teams in text order,
     ``score`` holds their scores in that order, ``ahead`` is 1 if the offense
     comes first and -1 if not, and ``distance`` is how far its goal is away."""
-    plays = raw.select(*parsed_columns(), parse_int(present(F.col("time_secs"))).alias("secs")).dropna(subset=[*FLAT_COLUMNS, "secs"])
+    plays = raw.select(*parsed_columns(), parse_int(F.col("time_secs")).alias("secs")).dropna(subset=[*FLAT_COLUMNS, "secs"])
     plays = plays.withColumns({c: canonical(c) for c in ("offense_team", "defense_team", "side_of_field")})
     offense, defense = F.col("offense_team"), F.col("defense_team")
     own, other = F.col("offense_team_score"), F.col("defense_team_score")
