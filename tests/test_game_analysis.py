@@ -34,6 +34,11 @@ def test_first_after_reads_a_large_group_once(spark):
     assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
 
 
+def test_expected_points_reads_a_large_game_once(spark, small_dir):
+    plan = game_analysis.expected_points(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding$()" in plan and "unboundedfollowing$()" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", ["drive_summary", "player_seasons", "expected_points"])
 def test_analysis_matches_sql(spark, scale, name):

@@ -22,10 +22,8 @@ _PARSERS = {"bigint": parse_long, "int": parse_int, "double": parse_double}
 
 
 def _typed(raw: str, kind: str) -> Column:
-    value = present(F.col(raw))
-    if kind == "string":
-        return value
-    return _PARSERS[kind](value)
+    # No missing-value token reads as a number, so only text is compared with them.
+    return present(F.col(raw)) if kind == "string" else _PARSERS[kind](F.col(raw))
 
 
 def parsed_columns() -> list[Column]:
