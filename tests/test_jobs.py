@@ -179,3 +179,12 @@ def test_csv_keeps_newlines_and_refuses_swapped_headers(spark):
     swapped = plays.select("row_id", "away_team", "home_team").schema
     with pytest.raises(Exception, match="header"):
         read_csv(spark, path, swapped).collect()
+
+
+def test_play_file_is_parsed_once(spark, small_dir):
+    path = new_folder(spark, "t-play-file")
+    plays = read_table(spark, small_dir, "csv_plays")
+    write_csv(plays, path)
+    flat = jobs.read_flat_csv(spark, path)
+    assert all(f.endswith(".parquet") for f in flat.inputFiles())
+    assert rows_of(flat) == rows_of(plays)

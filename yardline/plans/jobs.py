@@ -79,8 +79,10 @@ def normalize_and_load(flat: DataFrame, target: FolderTarget | JdbcTarget) -> No
 
 
 def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A flat play file (row_id and the 16 columns) with its declared types."""
-    return read_csv(spark, path, FLAT_SCHEMA)
+    """A flat play file (row_id and the 16 columns) with its declared types.
+
+    The file is parsed once and stored as a table, as every build reads it many times."""
+    return materialize(read_csv(spark, path, FLAT_SCHEMA), "play-file")
 
 
 def read_normalized(target: FolderTarget | JdbcTarget) -> dict[str, DataFrame]:
