@@ -85,6 +85,17 @@ def test_append_batch_keeps_keys_and_is_idempotent(spark, small_dir):
     assert jobs.append_batch(target, batch).count() == 0
 
 
+def test_batch_of_one_file_is_loaded_by_several_tasks(spark, small_dir):
+    log = jobs.fact_log(FolderTarget(spark, new_folder(spark, "t-spread")))
+    batch = read_table(spark, small_dir, "csv_plays").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join so few plays again
+    try:
+        tasks = log.unloaded(batch).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+
+
 def test_raw_to_star_preserves_plays_and_yards(spark, small_dir):
     fact = jobs.raw_to_star(spark, small_dir)
     from tests.conftest import duck_for

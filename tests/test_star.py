@@ -1,5 +1,8 @@
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same
 from yardline.plans import star, star_sql
+from yardline.sources.tables import Sources, read_sources
 
 
 def test_staging(spark, sf_dir, duck):
@@ -35,3 +38,14 @@ def test_fact_plays_repaired(spark, sf_dir, duck):
 
 def test_star_without_csv(spark, sf_dir, duck):
     assert_same(star.star_without_csv(spark, sf_dir), duck, star_sql.STAR_WITHOUT_CSV_SQL)
+
+
+def test_plays_read_in_one_piece_are_staged_by_several_tasks(spark, small_dir):
+    given = read_sources(spark, small_dir)
+    sources = Sources(given.db | {"plays": given.db["plays"].coalesce(1)}, given.csv_plays.coalesce(1))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which would join so few plays again
+    try:
+        tasks = star.staged_plays(sources).select("source", F.spark_partition_id()).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert min(sum(r.source == source for r in tasks) for source in ("db", "csv")) > 1

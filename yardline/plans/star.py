@@ -362,11 +362,15 @@ def build_dimensions(sources: Sources, *, repaired: bool = False) -> dict[str, N
 
 
 def staged_plays(sources: Sources, *, repaired: bool = False) -> DataFrame:
-    """Both sources in the fact staging shape."""
+    """Both sources in the fact staging shape.
+
+    A source may come in one piece (a single file or database read), so its
+    plays are spread over tasks before any lookup."""
+    db = sources.db | {"plays": sources.db["plays"].repartition("id")}
     csv = sources.csv_plays
     return staged_union(
-        stage_db(sources.db, repaired=repaired),
-        stage_csv(csv, repaired=repaired) if csv is not None else None,
+        stage_db(db, repaired=repaired),
+        stage_csv(csv.repartition("row_id"), repaired=repaired) if csv is not None else None,
     )
 
 

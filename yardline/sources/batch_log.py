@@ -56,11 +56,13 @@ class BatchLog:
             self._record(r["batch"], r["first_key"], r["last_key"], "committed" if complete else "aborted")
 
     def unloaded(self, batch: DataFrame) -> DataFrame:
-        """The rows of ``batch`` that no committed batch holds.
+        """The rows of ``batch`` that no committed batch holds, spread over tasks
+        even if the batch came in a single file.
 
         The range of row ids reaches the log's scan, so files outside it are
         skipped by their statistics."""
         lo, hi = batch.agg(F.min("row_id"), F.max("row_id")).first()
+        batch = batch.repartition("row_id")
         if lo is None or not (self.target.exists(self.rows) and self.target.exists(self.commits)):
             return batch
         committed = self.target.read(self.commits).where(F.col("state") == "committed").select("batch")
